@@ -8,6 +8,8 @@ their real charset afterwards (see ``charsets``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,15 +18,15 @@ CR = bytearray(b"\r")
 
 
 def strip_terminator(raw: Column) -> Column:
-    """Drop one final LF, then one final CR, so LF, CRLF and no terminator read alike."""
+    """Drop one final LF, then one final CR, so LF, CRLF and no terminator read alike.
+
+    Written as one substring with an arithmetic length, so the expression
+    stays small wherever the optimizer inlines it (e.g. into pushed filters).
+    """
     n = F.length(raw)
-    without_lf = F.when(
-        (n > 0) & (F.substring(raw, -1, 1) == F.lit(LF)), raw.substr(F.lit(1), n - 1)
-    ).otherwise(raw)
-    m = F.length(without_lf)
-    return F.when(
-        (m > 0) & (F.substring(without_lf, -1, 1) == F.lit(CR)), without_lf.substr(F.lit(1), m - 1)
-    ).otherwise(without_lf)
+    lf = F.when(F.substring(raw, -1, 1) == F.lit(LF), 1).otherwise(0)
+    cr = F.when(F.substring(raw, n - lf, 1) == F.lit(CR), 1).otherwise(0)
+    return raw.substr(F.lit(1), n - lf - cr)
 
 
 def latin1(content: Column) -> Column:
@@ -37,6 +39,21 @@ def field(text: Column, offset: int, width: int) -> Column:
     return F.substring(text, offset + 1, width)
 
 
+def digits_at(text: Column, spans: list[tuple[int, int]]) -> Column:
+    """True when every (offset, width) span of the line holds ASCII digits only: one anchored regex."""
+    pattern, pos = "^", 0
+    for offset, width in sorted(spans):
+        pattern += "." * (offset - pos) if offset > pos else ""
+        pattern += "[0-9]{%d}" % width
+        pos = offset + width
+    return text.rlike(_compact(pattern))
+
+
+def _compact(pattern: str) -> str:
+    """Write runs of '.' as '.{n}'."""
+    return re.sub(r"\.{2,}", lambda m: ".{%d}" % len(m.group(0)), pattern)
+
+
 def all_digits(value: Column, width: int | None = None) -> Column:
     """True when the value is made of ASCII digits only (exactly ``width`` of them if given)."""
     pattern = "^[0-9]+$" if width is None else "^[0-9]{%d}$" % width

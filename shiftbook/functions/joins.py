@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only when its measured size allows it."""
+"""Join helpers: UPDATE-from-JOIN semantics and size-checked broadcasting."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when it has at most ``limit`` rows; otherwise let the planner shuffle it.
 
-    Lookups are reduced to one row per key before this check, so the count is
-    of the side that would actually be shipped.
+    This runs a small job, so it is meant for sides whose size is not known
+    up front. Dictionary lookups instead rely on Spark's own measured-size
+    choice (``autoBroadcastJoinThreshold``, re-checked by adaptive execution
+    on the reduced side), which falls back to a sort-merge join beyond it.
     """
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
@@ -37,15 +39,13 @@ def left_update(
     as it was before the update. ``condition`` further limits which rows are
     updated.
     """
-    renamed = updates.select(
-        *[F.col(k) for k in on],
-        *[F.col(c).alias("u_" + c) for c in updates.columns if c not in on],
-        F.lit(True).alias(flag),
-    )
+    extra = [c for c in updates.columns if c not in on]
+    renamed = updates.withColumnsRenamed({c: "u_" + c for c in extra}).withColumn(flag, F.lit(True))
     joined = rows.join(renamed, on, "left")
     hit = F.coalesce(F.col(flag), F.lit(False))
     if condition is not None:
         hit = hit & F.coalesce(condition, F.lit(False))
     joined = joined.withColumn("_hit", hit)
-    out = joined.withColumns({c: F.when(F.col("_hit"), v).otherwise(F.col(c)) for c, v in assignments.items()})
-    return out.select(*rows.columns)
+    hit_col = F.col("_hit")
+    out = joined.withColumns({c: F.when(hit_col, v).otherwise(F.col(c)) for c, v in assignments.items()})
+    return out.drop(*["u_" + c for c in extra], flag, "_hit")

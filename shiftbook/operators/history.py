@@ -68,36 +68,44 @@ def _with_clocks(history: DataFrame, clocks: DataFrame) -> DataFrame:
     return history.join(clocks, DAY_KEY, "left")
 
 
+def _set_where(df: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
+    """Assign ``values`` where ``condition`` holds (and the row may change), evaluating it once."""
+    flagged = df.withColumn("_hit", F.coalesce(condition, F.lit(False)) & F.col("_may_change"))
+    return flagged.withColumns({c: F.when(F.col("_hit"), v).otherwise(F.col(c)) for c, v in values.items()}).drop("_hit")
+
+
 def _restore_archived_clock_in(df: DataFrame) -> DataFrame:
-    hit = F.col("archive_first_in").isNotNull()
-    return df.withColumn("clock_in", F.when(hit, F.col("archive_first_in")).otherwise(F.col("clock_in")))
+    return _set_where(df, F.col("archive_first_in").isNotNull(), {"clock_in": F.col("archive_first_in")})
 
 
 def _backfill_clock_in(df: DataFrame) -> DataFrame:
-    hit = F.col("late_first_in").isNotNull()
-    return df.withColumns(
+    return _set_where(
+        df,
+        F.col("late_first_in").isNotNull(),
         {
-            "clock_in": F.when(hit, F.col("late_first_in")).otherwise(F.col("clock_in")),
-            "absence_code": F.when(hit, F.lit(codes.PRESENT_CODE)).otherwise(F.col("absence_code")),
-            "presence": F.when(hit, F.lit(codes.PRESENT)).otherwise(F.col("presence")),
-        }
+            "clock_in": F.col("late_first_in"),
+            "absence_code": F.lit(codes.PRESENT_CODE),
+            "presence": F.lit(codes.PRESENT),
+        },
     )
 
 
 def _close_overnight_shifts(df: DataFrame) -> DataFrame:
-    open_shift = F.col("clock_in").isNotNull() & F.col("clock_out").isNull()
     exit_ = F.coalesce(F.col("late_morning_out"), F.col("archive_morning_out"))
-    return df.withColumn("clock_out", F.when(open_shift & exit_.isNotNull(), exit_).otherwise(F.col("clock_out")))
+    open_shift = F.col("clock_in").isNotNull() & F.col("clock_out").isNull() & exit_.isNotNull()
+    return _set_where(df, open_shift, {"clock_out": exit_})
 
 
 def _backfill_clock_out(df: DataFrame) -> DataFrame:
     hit = F.col("clock_in").isNotNull() & F.col("clock_out").isNull() & F.col("late_last_out").isNotNull()
-    return df.withColumns(
+    return _set_where(
+        df,
+        hit,
         {
-            "clock_out": F.when(hit, F.col("late_last_out")).otherwise(F.col("clock_out")),
-            "absence_code": F.when(hit, F.lit(codes.PRESENT_CODE)).otherwise(F.col("absence_code")),
-            "presence": F.when(hit, F.lit(codes.PRESENT)).otherwise(F.col("presence")),
-        }
+            "clock_out": F.col("late_last_out"),
+            "absence_code": F.lit(codes.PRESENT_CODE),
+            "presence": F.lit(codes.PRESENT),
+        },
     )
 
 
@@ -126,14 +134,10 @@ def repair(
     """
     clocks = repair_clocks(late, archive, late_filter)
     df = _with_clocks(history, clocks)
-    before = {c: F.col(c) for c in history.columns}
-    if only_touched:
-        df = df.withColumns({"_orig_" + c: v for c, v in before.items()})
+    may_change = F.coalesce(F.col("late_hits"), F.lit(0)) > 0 if only_touched else F.lit(True)
+    df = df.withColumn("_may_change", may_change)
     for name in steps or REPAIR_ORDER:
         df = REPAIR_STEPS[name](df)
-    if only_touched:
-        touched = F.coalesce(F.col("late_hits"), F.lit(0)) > 0
-        df = df.withColumns({c: F.when(touched, F.col(c)).otherwise(F.col("_orig_" + c)) for c in history.columns})
     return df.select(*history.columns)
 
 

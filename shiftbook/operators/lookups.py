@@ -3,8 +3,9 @@
 Each dictionary is reduced to one row per key first (the greatest value tuple
 in code-point order, nulls lowest), then joined with UPDATE-from-JOIN
 semantics: matched rows take the dictionary's values, nulls included, and
-unmatched rows keep theirs. Dictionaries are small and fixed, so they are
-broadcast after a size check.
+unmatched rows keep theirs. Dictionaries are small and fixed: Spark
+broadcasts the reduced side when its measured size is under the broadcast
+threshold and shuffles it otherwise, so no row of the attendance side moves.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook import codes
-from shiftbook.functions.joins import bounded_broadcast, left_update
+from shiftbook.functions.joins import left_update
 from shiftbook.functions.ordering import greatest_per_key
 
 
@@ -31,13 +32,13 @@ def shift_by_schedule(schedule_codes: DataFrame) -> DataFrame:
 
 def lookup_area(rows: DataFrame, area_map: DataFrame) -> DataFrame:
     """Set area and area_code from the row's exact cost_center."""
-    areas = bounded_broadcast(area_by_cost_center(area_map))
+    areas = area_by_cost_center(area_map)
     return left_update(rows, areas, ["cost_center"], {"area": F.col("u_area"), "area_code": F.col("u_area_code")})
 
 
 def lookup_absence(rows: DataFrame, absence_codes: DataFrame) -> DataFrame:
     """Set reason and presence from the dictionary for rows with a recorded absence code."""
-    reasons = bounded_broadcast(absence_by_code(absence_codes))
+    reasons = absence_by_code(absence_codes)
     return left_update(
         rows,
         reasons,
@@ -49,7 +50,7 @@ def lookup_absence(rows: DataFrame, absence_codes: DataFrame) -> DataFrame:
 
 def lookup_shift(rows: DataFrame, schedule_codes: DataFrame) -> DataFrame:
     """Set the shift of the row's rota code when the row has no shift note."""
-    shifts = bounded_broadcast(shift_by_schedule(schedule_codes))
+    shifts = shift_by_schedule(schedule_codes)
     return left_update(
         rows, shifts, ["schedule_code"], {"shift": F.col("u_shift")}, condition=F.col("shift_note").isNull()
     )

@@ -21,8 +21,10 @@ def merge_new_punches(staged: DataFrame) -> DataFrame:
     the key plus the winning file_seq, which spreads one key's rows by file.
     """
     punches = staged.select(*schemas.PUNCH_COLUMNS).distinct()
-    winners = punches.groupBy(*PUNCH_KEY).agg(F.min("file_seq").alias("file_seq"))
-    return punches.join(winners, PUNCH_KEY + ["file_seq"], "left_semi").select(*schemas.PUNCH_COLUMNS)
+    # Counting distinct punches keeps the distinct under the aggregate, so both
+    # sides of the match read the same shuffle of distinct punches.
+    winners = punches.groupBy(*PUNCH_KEY).agg(F.min("file_seq").alias("file_seq"), F.count(F.lit(1)).alias("_n"))
+    return punches.join(winners.drop("_n"), PUNCH_KEY + ["file_seq"], "left_semi").select(*schemas.PUNCH_COLUMNS)
 
 
 def normalize_clock(df: DataFrame, column: str = "clock") -> DataFrame:

@@ -96,14 +96,18 @@ def derive(
     steps: list[str] = STEPS,
     until: str | None = None,
     require_after_in: bool = False,
+    record: dict | None = None,
 ) -> DataFrame:
     """Run ``steps`` in order (up to and including ``until``) from the roster rows.
 
-    ``live_punches`` are merged punches with HH:MM clocks.
+    ``live_punches`` are merged punches with HH:MM clocks. When ``record`` is
+    a dict, the rows after each step are stored in it under the step's name.
     """
     if until is not None:
         steps = steps[: steps.index(until) + 1]
     rows = rules.seed_daily(roster)
+    if record is not None:
+        record["seed_daily"] = rows
     days = rows.select(*DAY_KEY).distinct()
     both_clocks = "attach_clock_in" in steps and "attach_clock_out" in steps
     for step in steps[1:]:
@@ -116,6 +120,8 @@ def derive(
         elif step == "normalize_clock":
             rows = rules.normalize_row_clocks(rows)
         elif step == "attach_clock_in":
+            if record is not None:
+                record["attach_clock_in"] = punches.attach_clock_in(rows, live_punches)
             if both_clocks:
                 rows = punches.attach_day_clocks(rows, live_punches, require_after_in)
             else:
@@ -155,9 +161,18 @@ def derive(
             rows = rules.override_plant_area(rows)
         else:
             raise ValueError(f"unknown step {step}")
+        if record is not None and not (step == "attach_clock_in" and "attach_clock_in" in record):
+            record[step] = rows
     return rows
 
 
+def all_steps(roster: DataFrame, live_punches: DataFrame, refs: Lookups) -> dict[str, DataFrame]:
+    """The rows after every step of the derivation, built as one chain of plans."""
+    record: dict[str, DataFrame] = {}
+    derive(roster, live_punches, refs, record=record)
+    return record
+
+
 def daily_attendance(roster: DataFrame, live_punches: DataFrame, refs: Lookups) -> DataFrame:
     """Every roster row's attendance for all work dates at once."""
     return derive(roster, live_punches, refs)

@@ -16,23 +16,49 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators import punches as punch_ops
 from shiftbook.operators import timeline
+from shiftbook.plans import attendance
 from shiftbook.plans.attendance import Lookups
+from shiftbook.session import materialize, new_run_folder
 from shiftbook.sources import inbox, punch_lines, roster_lines
 from shiftbook.sources.tables import Inputs
 
 
+_SHARED: dict[tuple, "FeedRun"] = {}
+
+
 class FeedRun:
     """The stages of one run over the tables of ``folder``."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "FeedRun":
+        """One run per session and input snapshot, so repeated queries reuse its staging tables.
+
+        The key includes every input file's length and modification time, so
+        a changed input folder gets a fresh run.
+        """
+        key = (spark.sparkContext.applicationId, folder, Inputs(spark, folder).signature())
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, folder)
+        return _SHARED[key]
+
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self._ledger = ledger
 
+    @cached_property
+    def work(self) -> str:
+        """This run's own folder for staging tables, under the shared work root."""
+        return new_run_folder(self.spark, "feed-run")
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, self.work, name)
+
     # Inbox and lines.
     @cached_property
     def manifest(self) -> DataFrame:
-        return inbox.file_manifest(self.inputs.feed_files)
+        """The numbered listing, materialized once per run in the shared checkpoint folder."""
+        return self._stage(inbox.file_manifest(self.inputs.feed_files), "manifest")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -40,23 +66,26 @@ class FeedRun:
 
     @cached_property
     def new_files(self) -> DataFrame:
-        return inbox.new_files(self.manifest, self.ledger)
+        return self._stage(inbox.new_files(self.manifest, self.ledger), "new_files")
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return inbox.read_lines(self.new_files, self.inputs.feed_lines)
+    def routes(self) -> DataFrame:
+        """Kind of each new file, materialized once per run (one row per file)."""
+        return self._stage(inbox.route_files(self.new_files, self.inputs.feed_lines), "routes")
 
     @cached_property
-    def routes(self) -> DataFrame:
-        return inbox.route_files(self.new_files, self.lines)
+    def lines(self) -> DataFrame:
+        return inbox.read_lines(self.routes, self.inputs.feed_lines)
 
     @cached_property
     def parsed_punches(self) -> DataFrame:
-        return punch_lines.parse_punch_lines(inbox.lines_of_kind(self.lines, self.routes, "punch"))
+        """Every loadable punch line, parsed, with its reject reason (null when valid)."""
+        return self._stage(punch_lines.parse_punch_lines(inbox.lines_of_kind(self.lines, "punch")), "punch_lines")
 
     @cached_property
     def parsed_roster(self) -> DataFrame:
-        return roster_lines.parse_roster_lines(inbox.lines_of_kind(self.lines, self.routes, "roster"))
+        """Every loadable roster line, parsed, with its reject reason (null when valid)."""
+        return self._stage(roster_lines.parse_roster_lines(inbox.lines_of_kind(self.lines, "roster")), "roster_lines")
 
     @cached_property
     def staged_punches(self) -> DataFrame:
@@ -117,6 +146,22 @@ class FeedRun:
         row = timeline.open_period(self.gate, self.as_of).first()
         return row.asDict()
 
+    # Derivations, each built once per run with every step's rows kept.
+    @cached_property
+    def steps(self) -> dict[str, DataFrame]:
+        """Daily derivation over every valid roster row and all live punches."""
+        return attendance.all_steps(self.roster, self.live_punches, self.refs)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Daily derivation from on-time punches only: the closed days before repair."""
+        return attendance.daily_attendance(self.roster, self.on_time_punches, self.refs)
+
+    @cached_property
+    def rolled_history(self) -> DataFrame:
+        """Daily derivation of gated roster days from on-time punches: what the tiers hold."""
+        return attendance.daily_attendance(self.passed_roster, self.on_time_punches, self.refs)
+
     # Lookups.
     @cached_property
     def refs(self) -> Lookups:

@@ -21,7 +21,7 @@ from shiftbook.sources import punch_lines, roster_lines
 
 
 def _run(spark: SparkSession, folder: str) -> FeedRun:
-    return FeedRun(spark, folder)
+    return FeedRun.shared(spark, folder)
 
 
 # Inbox and ingest.
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
     """Roster or punch export, for each new file."""
-    return _run(spark, folder).routes
+    return _run(spark, folder).routes.select("path", "file_seq", "kind")
 
 
 def ingest_punches(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +108,7 @@ def late_punches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _derive(spark: SparkSession, folder: str, until: str) -> DataFrame:
-    run = _run(spark, folder)
-    return attendance.derive(run.roster, run.live_punches, run.refs, until=until)
+    return _run(spark, folder).steps[until]
 
 
 def seed_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +144,7 @@ def attach_clock_out(spark: SparkSession, folder: str) -> DataFrame:
 def attach_clock_out_after_in(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with the day's last exit punch later than the entry."""
     run = _run(spark, folder)
-    rows = attendance.derive(run.roster, run.live_punches, run.refs, until="attach_clock_in")
-    return punches.attach_clock_out(rows, run.live_punches, require_after_in=True)
+    return punches.attach_clock_out(run.steps["attach_clock_in"], run.live_punches, require_after_in=True)
 
 
 def classify_worker(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +210,7 @@ def assign_day_off_shift(spark: SparkSession, folder: str) -> DataFrame:
 def delegation_exemptions(spark: SparkSession, folder: str) -> DataFrame:
     """Employee-days exempt from guarded shift inference."""
     run = _run(spark, folder)
-    rows = attendance.derive(run.roster, run.live_punches, run.refs, until="assign_day_off_shift")
-    return deleg.delegation_exemptions(rows, run.refs.delegations)
+    return deleg.delegation_exemptions(run.steps["assign_day_off_shift"], run.refs.delegations)
 
 
 def infer_actual_shift(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,8 +225,7 @@ def override_plant_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee's daily presence, reason, shift and area, for all days at once."""
-    run = _run(spark, folder)
-    return attendance.daily_attendance(run.roster, run.live_punches, run.refs)
+    return _run(spark, folder).steps["override_plant_area"]
 
 
 def attendance_core(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +239,7 @@ def attendance_core(spark: SparkSession, folder: str) -> DataFrame:
 
 def _history(run: FeedRun) -> DataFrame:
     """Attendance derived from on-time punches only."""
-    return attendance.daily_attendance(run.roster, run.on_time_punches, run.refs)
+    return run.history
 
 
 def restore_archived_clock_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,8 +307,7 @@ def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _roll(run: FeedRun) -> tuple[DataFrame, dict]:
-    history = attendance.daily_attendance(run.passed_roster, run.on_time_punches, run.refs)
-    return history, run.period
+    return run.rolled_history, run.period
 
 
 def roll_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,3 +384,16 @@ def punch_housekeeping(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     empty = run.live_punches.limit(0)
     return tiers.punch_housekeeping(empty, run.live_punches, run.period["open_day"])
+
+
+# Whole job.
+
+
+def inbox_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job into a fresh store under the shared work folder and return its tiers."""
+    from shiftbook.plans import inbox_job
+    from shiftbook.session import new_run_folder
+
+    store_root = new_run_folder(spark, "inbox-batch")
+    inbox_job.run_inbox_batch(spark, FeedRun(spark, folder).inputs, store_root)
+    return inbox_job.stored_tiers(spark, store_root)

@@ -45,3 +45,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df, folder: str, name: str):
+    """Write ``df`` as a Parquet table ``folder/name`` and read it back.
+
+    Used for the staging tables of a run: the work is done once, later steps
+    read compact columnar data with real size statistics, and the lineage is
+    cut so a lost executor recomputes from the table, not from the raw feed.
+    """
+    path = f"{folder}/{name}"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -33,24 +33,35 @@ def new_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def read_lines(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """One row per line of each file: content without its terminator, and whether it is too short to load."""
+    """One row per line of each file: content without its terminator, and whether it is too short to load.
+
+    ``files`` is a per-file table (path, file_seq and any further per-file
+    columns, such as the kind from ``route_files``); its columns are carried
+    onto every line. It holds one row per file, so Spark broadcasts it when
+    its measured size allows and no line is shuffled for this join.
+    """
     content = strip_terminator(F.col("raw"))
+    extra = [c for c in files.columns if c not in ("path", "file_seq", "modified_at", "size_bytes")]
     return (
-        feed_lines.join(files.select("path", "file_seq"), "path")
+        feed_lines.join(files.select("path", "file_seq", *extra), "path")
         .select(
             "path",
             "file_seq",
             F.col("line_no").cast("int").alias("line_no"),
             content.alias("content"),
+            *extra,
         )
         .withColumn("skipped", F.length("content") <= codes.SKIP_MAX_BYTES)
     )
 
 
-def route_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Kind of each file: 'roster' when its first line holds at least two spaces, else 'punch'."""
-    first = lines.filter(F.col("line_no") == 0).select(
-        "path", (space_count(latin1(F.col("content"))) >= 2).alias("_roster")
+def route_files(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Kind of each file: 'roster' when its first line holds at least two spaces, else 'punch'.
+
+    Only line 0 of each file is read (the filter reaches the Parquet scan).
+    """
+    first = feed_lines.filter(F.col("line_no") == 0).select(
+        "path", (space_count(latin1(strip_terminator(F.col("raw")))) >= 2).alias("_roster")
     )
     return files.select("path", "file_seq").join(first, "path", "left").select(
         "path",
@@ -59,7 +70,6 @@ def route_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_kind(lines: DataFrame, routes: DataFrame, kind: str) -> DataFrame:
-    """Loadable lines (not skipped) of the files routed to ``kind``."""
-    files = routes.filter(F.col("kind") == kind).select("path")
-    return lines.filter(~F.col("skipped")).join(files, "path", "left_semi")
+def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """Loadable lines (not skipped) of the files routed to ``kind``; ``lines`` carry their file's kind."""
+    return lines.filter(~F.col("skipped") & (F.col("kind") == kind))

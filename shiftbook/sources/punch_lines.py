@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook import codes
-from shiftbook.functions.fields import all_digits, calendar_date, field, latin1, to_int
+from shiftbook.functions.fields import calendar_date, digits_at, field, latin1, to_int
 
 PUNCH_OUTPUT = ["path", "line_no", "file_seq", "employee_id", "work_date", "year", "month", "clock", "direction"]
 REJECT_OUTPUT = ["path", "line_no", "file_seq", "content", "reason"]
@@ -24,12 +24,12 @@ def parse_punch_lines(lines: DataFrame) -> DataFrame:
     yy, mm, dd = field(text, 13, 2), field(text, 15, 2), field(text, 17, 2)
     clock = field(text, 19, 4)
     work_date = calendar_date(F.concat(F.lit("20"), yy), mm, dd)
-    hour, minute = to_int(F.substring(clock, 1, 2)), to_int(F.substring(clock, 3, 2))
+    # Digits are checked first, so the two-digit hour and minute compare as text.
     reason = (
         F.when(n < codes.PUNCH_MIN_BYTES, F.lit("short"))
-        .when(~(all_digits(field(text, 7, 5), 5) & all_digits(field(text, 13, 12), 12)), F.lit("bad_number"))
+        .when(~digits_at(text, [(7, 5), (13, 12)]), F.lit("bad_number"))
         .when(work_date.isNull(), F.lit("bad_date"))
-        .when((hour > 23) | (minute > 59), F.lit("bad_clock"))
+        .when((field(text, 19, 2) > "23") | (field(text, 21, 2) > "59"), F.lit("bad_clock"))
     )
     return lines.select(
         "path",

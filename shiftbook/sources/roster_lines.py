@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftbook import codes
 from shiftbook.functions.charsets import recode
-from shiftbook.functions.fields import all_digits, calendar_date, field, latin1, to_int
+from shiftbook.functions.fields import all_digits, calendar_date, digits_at, field, latin1, to_int
 
 ROSTER_OUTPUT = [
     "path",
@@ -60,11 +60,10 @@ def parse_roster_lines(lines: DataFrame) -> DataFrame:
     text = latin1(F.col("content"))
     n = F.length("content")
     day, month, year = field(text, 50, 2), field(text, 53, 2), field(text, 56, 4)
-    date_digits = all_digits(day, 2) & all_digits(month, 2) & all_digits(year, 4)
-    work_date = F.when(date_digits, calendar_date(year, month, day))
+    work_date = F.when(digits_at(text, [(50, 2), (53, 2), (56, 4)]), calendar_date(year, month, day))
     reason = (
         F.when(n < codes.ROSTER_MIN_BYTES, F.lit("short"))
-        .when(~all_digits(field(text, 0, 5), 5), F.lit("bad_number"))
+        .when(~digits_at(text, [(0, 5)]), F.lit("bad_number"))
         .when(work_date.isNull(), F.lit("bad_date"))
     )
     return lines.select(

@@ -43,6 +43,19 @@ class Inputs:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def signature(self) -> tuple:
+        """(path, length, modification time) of every file under the folder: changes when any input does."""
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+        found = []
+        it = fs.listFiles(root, True)
+        while it.hasNext():
+            status = it.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return tuple(sorted(found))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)

@@ -16,6 +16,7 @@ def _lines(spark, files):
         [(p, i, bytearray(x)) for p, ls in files.items() for i, x in enumerate(ls)], schemas.FEED_LINES
     )
     manifest = inbox.file_manifest(feed_files)
+    _lines.feed_lines = feed_lines
     return manifest, inbox.read_lines(manifest, feed_lines)
 
 
@@ -115,7 +116,7 @@ def test_route_by_first_line(spark):
             "/in/blank_first.txt": [b"\n", _roster_line()],
         },
     )
-    routes = {r["path"]: r["kind"] for r in inbox.route_files(files, lines).collect()}
+    routes = {r["path"]: r["kind"] for r in inbox.route_files(files, _lines.feed_lines).collect()}
     assert routes == {
         "/in/roster.txt": "roster",
         "/in/badge.txt": "punch",
