@@ -100,45 +100,40 @@ def run_inbox_batch(
     store_root: str,
     loaded_at: Column | None = None,
     manifest: DataFrame | None = None,
+    feed_lines: DataFrame | None = None,
+    derive: bool = True,
 ) -> RunReport:
-    """Load the inbox's new files into the store at ``store_root``; a no-op when none are new."""
+    """Load the inbox's new files into the store at ``store_root``; a no-op when none are new.
+
+    ``manifest`` and ``feed_lines`` default to the whole listing of
+    ``inputs``; a file stream passes one micro-batch's files instead. With
+    ``derive`` false only the staged lines, rejects and ledger are written.
+    """
     store = Store(spark, store_root)
+    feed_lines = feed_lines if feed_lines is not None else inputs.feed_lines
     with _phase("list"):
         manifest = manifest if manifest is not None else inbox.file_manifest(inputs.feed_files)
         known = store.ledger().select("path").unionByName(inputs.load_ledger.select("path"))
         fresh = inbox.new_files(manifest, known).cache()
         count = fresh.count()
+    attempt = new_attempt()
     if count == 0:
+        # Nothing new: only the listing is recorded, so arrival numbers stay continuous.
+        store.write_manifest(manifest, attempt)
+        store.commit(attempt, has_tiers=False)
         fresh.unpersist()
         return RunReport(None, 0, [])
-    attempt = new_attempt()
     with _phase("stage"):
-        routes = inbox.route_files(fresh, inputs.feed_lines).cache()
-        lines = inbox.read_lines(routes, inputs.feed_lines)
+        routes = inbox.route_files(fresh, feed_lines).cache()
+        lines = inbox.read_lines(routes, feed_lines)
         store.write_parsed("punch_lines", punch_lines.parse_punch_lines(inbox.lines_of_kind(lines, "punch")), attempt)
         store.write_parsed("roster_lines", roster_lines.parse_roster_lines(inbox.lines_of_kind(lines, "roster")), attempt)
 
-    with _phase("plan tiers"):
-        attempts = [r[0] for r in store.committed_attempts().collect()] + [attempt]
-        punches_staged = store.parsed("punch_lines", PARSED_PUNCH, attempts).filter("accepted")
-        roster_staged = store.parsed("roster_lines", PARSED_ROSTER, attempts).filter("accepted")
-        last_seq = timeline.last_file_seq(manifest)
-        refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
-        stored, gate = build_tiers(
-            punches_staged.select(*schemas.STAGED_PUNCH.fieldNames()),
-            roster_staged.select(*schemas.ROSTER.fieldNames()),
-            refs,
-            last_seq,
-        )
-    with _phase("write tiers"):
-        store.write_attendance(stored, attempt)
-    with _phase("gate report"):
-        failures = gate.filter(~F.col("ok"))
-        store.write_gate_report(failures, attempt)
-        failed = [r["path"] for r in spark.read.parquet(store.path("reports", "gate", f"attempt={attempt}")).collect()]
-        for path in failed:
-            log.warning("roster file %s failed its one-date gate; its day is not rolled", path)
-        store.write_manifest(manifest, attempt)
+    attempts = store.committed_attempts() + [attempt]
+    store.write_manifest(manifest, attempt)
+    if derive:
+        _write_tiers(spark, store, inputs, attempts, attempt)
+    failed = _gate_failures(spark, store, attempts, attempt)
 
     with _phase("ledger"):
         this_attempt_loaded = (
@@ -148,13 +143,45 @@ def run_inbox_batch(
             .unionByName(store.parsed("roster_lines", PARSED_ROSTER, [attempt]).filter("accepted").select("path"))
         )
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-        ledger = ledger_rows(fresh, inputs.feed_lines, this_attempt_loaded, stamp)
+        ledger = ledger_rows(fresh, feed_lines, this_attempt_loaded, stamp)
         store.append_ledger(ledger.withColumn("attempt", F.lit(attempt)))
+    store.commit(attempt, has_tiers=derive)
     routes.unpersist()
     fresh.unpersist()
     return RunReport(attempt, count, failed)
 
 
+def _staged(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
+    punches_staged = store.parsed("punch_lines", PARSED_PUNCH, attempts).filter("accepted")
+    roster_staged = store.parsed("roster_lines", PARSED_ROSTER, attempts).filter("accepted")
+    return (
+        punches_staged.select(*schemas.STAGED_PUNCH.fieldNames()),
+        roster_staged.select(*schemas.ROSTER.fieldNames()),
+    )
+
+
+def _write_tiers(spark: SparkSession, store: Store, inputs: Inputs, attempts: list[str], attempt: str) -> None:
+    with _phase("plan tiers"):
+        punches_staged, roster_staged = _staged(store, attempts)
+        last_seq = timeline.last_file_seq(store.manifest(attempts))
+        refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
+        stored, _ = build_tiers(punches_staged, roster_staged, refs, last_seq)
+    with _phase("write tiers"):
+        store.write_attendance(stored, attempt)
+
+
+def _gate_failures(spark: SparkSession, store: Store, attempts: list[str], attempt: str) -> list[str]:
+    """Write the roster files of this attempt that fail their gate, and return their paths."""
+    with _phase("gate report"):
+        roster = store.parsed("roster_lines", PARSED_ROSTER, [attempt]).filter("accepted")
+        gate = timeline.reconcile_transfer(roster.select(*schemas.ROSTER.fieldNames()))
+        store.write_gate_report(gate.filter(~F.col("ok")), attempt)
+        failed = [r["path"] for r in spark.read.parquet(store.path("reports", "gate", f"attempt={attempt}")).collect()]
+    for path in failed:
+        log.warning("roster file %s failed its one-date gate; its day is not rolled", path)
+    return failed
+
+
 def stored_tiers(spark: SparkSession, store_root: str) -> DataFrame:
     """The tiers of the latest committed attempt."""
     store = Store(spark, store_root)

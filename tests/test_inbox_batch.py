@@ -36,11 +36,11 @@ def test_stop_before_ledger_then_restart_gives_same_store(spark, small, first_ru
     _, _, tiers = first_run
     root = str(tmp_path_factory.mktemp("stopped"))
 
-    def stop(self, rows):
+    def stop(self, *args, **kwargs):
         raise RuntimeError("stopped before the ledger")
 
     with monkeypatch.context() as m:
-        m.setattr(Store, "append_ledger", stop)
+        m.setattr(Store, "commit", stop)
         with pytest.raises(RuntimeError):
             inbox_job.run_inbox_batch(spark, Inputs(spark, small), root)
     assert Store(spark, root).latest_attempt() is None
