@@ -397,3 +397,63 @@ def inbox_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     store_root = new_run_folder(spark, "inbox-batch")
     inbox_job.run_inbox_batch(spark, FeedRun(spark, folder).inputs, store_root)
     return inbox_job.stored_tiers(spark, store_root)
+
+
+# Per-file load reports.
+
+
+def punch_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What each new punch file contributed: lines loaded, punches that won their key, late ones, open day on arrival."""
+    run = _run(spark, folder)
+    files = run.routes.filter(F.col("kind") == "punch").select("path", "file_seq")
+    loaded = run.staged_punches.groupBy("path").agg(F.count(F.lit(1)).alias("lines_loaded"))
+    kept = run.classified_punches.groupBy("file_seq").agg(
+        F.count(F.lit(1)).alias("punches_kept"), F.count(F.when(F.col("is_late"), 1)).alias("late_punches")
+    )
+    state = run.timeline.select("file_seq", "open_day")
+    return (
+        files.join(loaded, "path", "left")
+        .join(kept, "file_seq", "left")
+        .join(state, "file_seq", "left")
+        .select(
+            "path",
+            F.col("file_seq").cast("int"),
+            F.coalesce("lines_loaded", F.lit(0)).cast("bigint").alias("lines_loaded"),
+            F.coalesce("punches_kept", F.lit(0)).cast("bigint").alias("punches_kept"),
+            F.coalesce("late_punches", F.lit(0)).cast("bigint").alias("late_punches"),
+            "open_day",
+        )
+    )
+
+
+def roster_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What each new roster file did: its gate, its day, rows seeded, and whether it opened a day or closed a month."""
+    from shiftbook.operators import timeline
+
+    run = _run(spark, folder)
+    line = timeline.arrival_timeline(run.gate, run.last_seq + 1)
+    before = line.select(
+        "file_seq",
+        F.col("open_day").alias("open_day_before"),
+        F.col("month_year").alias("_y0"),
+        F.col("month_month").alias("_m0"),
+    )
+    after = line.select(
+        (F.col("file_seq") - 1).cast("int").alias("file_seq"),
+        F.col("open_day").alias("open_day_after"),
+        F.col("month_year").alias("_y1"),
+        F.col("month_month").alias("_m1"),
+    )
+    joined = run.gate.join(before, "file_seq", "left").join(after, "file_seq", "left")
+    opens = F.col("ok") & (F.col("open_day_before").isNull() | (F.col("period") > F.col("open_day_before")))
+    closes = F.col("ok") & F.col("_y0").isNotNull() & ((F.col("_y1") != F.col("_y0")) | (F.col("_m1") != F.col("_m0")))
+    return joined.select(
+        "path",
+        "file_seq",
+        "period",
+        "ok",
+        F.col("copied").alias("rows_seeded"),
+        "open_day_before",
+        F.coalesce(opens, F.lit(False)).alias("opens_day"),
+        F.coalesce(closes, F.lit(False)).alias("closes_month"),
+    )
