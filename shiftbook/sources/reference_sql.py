@@ -8,21 +8,55 @@ as views under their names.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
+from shiftbook import codes
+
 _HERE = Path(__file__).parent
 
 
+def _charset_list(charset: str) -> str:
+    """A DuckDB list of the 256 characters of a single-byte charset, indexed by byte value + 1."""
+    chars = [bytes([b]).decode(charset, errors="replace") for b in range(256)]
+    return "[" + ", ".join(f"chr({ord(c)})" for c in chars) + "]"
+
+
+def _latin1(hex_text: str) -> str:
+    """Hex text of bytes -> the ISO-8859-1 string of those bytes ('' when empty)."""
+    return (
+        f"coalesce(list_aggregate(list_transform(regexp_extract_all({hex_text}, '..'), "
+        f"lambda x: chr(('0x' || x)::INTEGER)), 'string_agg', ''), '')"
+    )
+
+
+def _recode(latin1_text: str, charset: str) -> str:
+    """Re-read an ISO-8859-1 string's bytes in another single-byte charset."""
+    table = _charset_list(charset)
+    return (
+        f"(CASE WHEN {latin1_text} = '' THEN '' ELSE list_aggregate(list_transform(string_split({latin1_text}, ''), "
+        f"lambda c: {table}[ord(c) + 1]), 'string_agg', '') END)"
+    )
+
+
+def _fill(text: str) -> str:
+    text = re.sub(r"\{latin1:([^{}]*?\))\}", lambda m: _latin1(m.group(1)), text)
+    text = re.sub(r"\{surname:(coalesce\([^{}]*?\))\}", lambda m: _recode(m.group(1), codes.SURNAME_CHARSET), text)
+    text = re.sub(r"\{first_name:(coalesce\([^{}]*?\))\}", lambda m: _recode(m.group(1), codes.FIRST_NAME_CHARSET), text)
+    return text
+
+
 def _steps(*names: str) -> str:
     parts = []
     for name in names:
         text = (_HERE / f"{name}.sql").read_text()
-        parts.append("\n".join(line for line in text.splitlines() if not line.startswith("--")))
+        parts.append(_fill("\n".join(line for line in text.splitlines() if not line.startswith("--"))))
     return "WITH " + ",\n".join(parts)
 
 
 INBOX = ("inbox_files",)
 PUNCHES = ("inbox_files", "punch_lines")
+ROSTERS = ("inbox_files", "roster_lines")
 
 FINAL = {
     "file_manifest": (INBOX, "SELECT path, modified_at, size_bytes, file_seq FROM manifest"),
@@ -32,6 +66,15 @@ FINAL = {
     "ingest_punches": (PUNCHES, "SELECT * FROM punches"),
     "punch_rejects": (PUNCHES, "SELECT path, line_no, file_seq, content, reason FROM punch_parsed WHERE reason IS NOT NULL"),
     "merge_new_punches": (PUNCHES, "SELECT * FROM merged"),
+    "ingest_roster": (ROSTERS, "SELECT * FROM roster"),
+    "roster_rejects": (ROSTERS, "SELECT path, line_no, file_seq, content, reason FROM roster_parsed WHERE reason IS NOT NULL"),
+    "clean_names": (ROSTERS, "SELECT path, line_no, full_name FROM roster"),
+    "default_absence_code": (ROSTERS, "SELECT path, line_no, absence_code FROM roster"),
+    "reconcile_transfer": (ROSTERS, "SELECT path, CAST(file_seq AS INTEGER) AS file_seq, period, copied, expected, ok FROM gate"),
+    "roster_grain_violations": (
+        ROSTERS,
+        "SELECT employee_id, work_date, count(*) AS rows FROM seeded GROUP BY employee_id, work_date HAVING count(*) > 1",
+    ),
     "normalize_clock": (
         PUNCHES,
         "SELECT employee_id, work_date, year, month, substr(clock, 1, 2) || ':' || substr(clock, 3, 2) AS clock, "
