@@ -8,8 +8,6 @@ their real charset afterwards (see ``charsets``).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,18 +38,18 @@ def field(text: Column, offset: int, width: int) -> Column:
 
 
 def digits_at(text: Column, spans: list[tuple[int, int]]) -> Column:
-    """True when every (offset, width) span of the line holds ASCII digits only: one anchored regex."""
-    pattern, pos = "^", 0
+    """True when every (offset, width) span of the line holds ASCII digits only: one anchored regex.
+
+    DOTALL lets the skipped bytes between spans be any byte, including those
+    that decode to line-separator characters (such as 0x85).
+    """
+    pattern, pos = "(?s)^", 0
     for offset, width in sorted(spans):
-        pattern += "." * (offset - pos) if offset > pos else ""
+        if offset > pos:
+            pattern += ".{%d}" % (offset - pos)
         pattern += "[0-9]{%d}" % width
         pos = offset + width
-    return text.rlike(_compact(pattern))
-
-
-def _compact(pattern: str) -> str:
-    """Write runs of '.' as '.{n}'."""
-    return re.sub(r"\.{2,}", lambda m: ".{%d}" % len(m.group(0)), pattern)
+    return text.rlike(pattern)
 
 
 def all_digits(value: Column, width: int | None = None) -> Column:

@@ -1,26 +1,10 @@
-"""Join helpers: UPDATE-from-JOIN semantics and size-checked broadcasting."""
+"""Join helper: UPDATE-from-JOIN semantics as a left join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows; otherwise let the planner shuffle it.
-
-    This runs a small job, so it is meant for sides whose size is not known
-    up front. Dictionary lookups instead rely on Spark's own measured-size
-    choice (``autoBroadcastJoinThreshold``, re-checked by adaptive execution
-    on the reduced side), which falls back to a sort-merge join beyond it.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def left_update(
     rows: DataFrame,

@@ -52,8 +52,8 @@ def open_period(gate: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     periods = gate.filter("ok").select("period").distinct()
     days = periods.agg(F.array_sort(F.collect_set("period")).alias("_days"))
     fallback = F.lit(as_of).cast("date") if as_of is not None else F.lit(None).cast("date")
-    open_day = F.coalesce(F.element_at("_days", -1), fallback)
-    outgoing = F.when(F.size("_days") > 1, F.element_at("_days", -2))
+    open_day = F.coalesce(F.try_element_at("_days", F.lit(-1)), fallback)
+    outgoing = F.when(F.size("_days") > 1, F.try_element_at("_days", F.lit(-2)))
     month_of = F.coalesce(outgoing, open_day)
     return days.select(
         open_day.alias("open_day"),

@@ -20,6 +20,7 @@ from shiftbook.plans import attendance
 from shiftbook.plans.attendance import Lookups
 from shiftbook.session import materialize, new_run_folder
 from shiftbook.sources import inbox, punch_lines, roster_lines
+from shiftbook.sources.lines import parse_lines
 from shiftbook.sources.tables import Inputs
 
 
@@ -77,15 +78,18 @@ class FeedRun:
     def lines(self) -> DataFrame:
         return inbox.read_lines(self.routes, self.inputs.feed_lines)
 
+    @cached_property
+    def parsed_lines(self) -> DataFrame:
+        """Every loadable line of both kinds, parsed in one pass, with its reject reason (null when valid)."""
+        return self._stage(parse_lines(self.lines), "parsed_lines")
+
     @cached_property
     def parsed_punches(self) -> DataFrame:
-        """Every loadable punch line, parsed, with its reject reason (null when valid)."""
-        return self._stage(punch_lines.parse_punch_lines(inbox.lines_of_kind(self.lines, "punch")), "punch_lines")
+        return self.parsed_lines.filter(F.col("kind") == "punch").drop("kind")
 
     @cached_property
     def parsed_roster(self) -> DataFrame:
-        """Every loadable roster line, parsed, with its reject reason (null when valid)."""
-        return self._stage(roster_lines.parse_roster_lines(inbox.lines_of_kind(self.lines, "roster")), "roster_lines")
+        return self.parsed_lines.filter(F.col("kind") == "roster").drop("kind")
 
     @cached_property
     def staged_punches(self) -> DataFrame:

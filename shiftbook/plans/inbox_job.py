@@ -34,8 +34,9 @@ from shiftbook.operators import punches as punch_ops
 from shiftbook.operators import tiers, timeline
 from shiftbook.plans import attendance
 from shiftbook.plans.attendance import Lookups
-from shiftbook.plans.store import PARSED_PUNCH, PARSED_ROSTER, Store, new_attempt
-from shiftbook.sources import inbox, punch_lines, roster_lines
+from shiftbook.plans.store import Store, new_attempt
+from shiftbook.sources import inbox
+from shiftbook.sources.lines import parse_lines
 from shiftbook.sources.ledger import ledger_rows
 from shiftbook.sources.tables import Inputs
 
@@ -125,9 +126,7 @@ def run_inbox_batch(
         return RunReport(None, 0, [])
     with _phase("stage"):
         routes = inbox.route_files(fresh, feed_lines).cache()
-        lines = inbox.read_lines(routes, feed_lines)
-        store.write_parsed("punch_lines", punch_lines.parse_punch_lines(inbox.lines_of_kind(lines, "punch")), attempt)
-        store.write_parsed("roster_lines", roster_lines.parse_roster_lines(inbox.lines_of_kind(lines, "roster")), attempt)
+        store.write_lines(parse_lines(inbox.read_lines(routes, feed_lines)), attempt)
 
     attempts = store.committed_attempts() + [attempt]
     store.write_manifest(manifest, attempt)
@@ -137,10 +136,7 @@ def run_inbox_batch(
 
     with _phase("ledger"):
         this_attempt_loaded = (
-            store.parsed("punch_lines", PARSED_PUNCH, [attempt])
-            .filter("accepted")
-            .select("path")
-            .unionByName(store.parsed("roster_lines", PARSED_ROSTER, [attempt]).filter("accepted").select("path"))
+            store.lines([attempt], "punch").select("path").unionByName(store.lines([attempt], "roster").select("path"))
         )
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
         ledger = ledger_rows(fresh, feed_lines, this_attempt_loaded, stamp)
@@ -152,8 +148,8 @@ def run_inbox_batch(
 
 
 def _staged(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
-    punches_staged = store.parsed("punch_lines", PARSED_PUNCH, attempts).filter("accepted")
-    roster_staged = store.parsed("roster_lines", PARSED_ROSTER, attempts).filter("accepted")
+    punches_staged = store.lines(attempts, "punch")
+    roster_staged = store.lines(attempts, "roster")
     return (
         punches_staged.select(*schemas.STAGED_PUNCH.fieldNames()),
         roster_staged.select(*schemas.ROSTER.fieldNames()),
@@ -173,7 +169,7 @@ def _write_tiers(spark: SparkSession, store: Store, inputs: Inputs, attempts: li
 def _gate_failures(spark: SparkSession, store: Store, attempts: list[str], attempt: str) -> list[str]:
     """Write the roster files of this attempt that fail their gate, and return their paths."""
     with _phase("gate report"):
-        roster = store.parsed("roster_lines", PARSED_ROSTER, [attempt]).filter("accepted")
+        roster = store.lines([attempt], "roster")
         gate = timeline.reconcile_transfer(roster.select(*schemas.ROSTER.fieldNames()))
         store.write_gate_report(gate.filter(~F.col("ok")), attempt)
         failed = [r["path"] for r in spark.read.parquet(store.path("reports", "gate", f"attempt={attempt}")).collect()]

@@ -7,7 +7,7 @@ ignored, 13-14 year YY (20YY), 15-16 month, 17-18 day, 19-22 clock HHMM,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook import codes
@@ -17,10 +17,10 @@ PUNCH_OUTPUT = ["path", "line_no", "file_seq", "employee_id", "work_date", "year
 REJECT_OUTPUT = ["path", "line_no", "file_seq", "content", "reason"]
 
 
-def parse_punch_lines(lines: DataFrame) -> DataFrame:
-    """Every loadable punch line with its typed fields and ``reason`` (null when valid)."""
-    text = latin1(F.col("content"))
-    n = F.length("content")
+def punch_columns(content: Column) -> dict[str, Column]:
+    """The typed fields of a punch line and its reject ``reason`` (null when valid), by output name."""
+    text = latin1(content)
+    n = F.length(content)
     yy, mm, dd = field(text, 13, 2), field(text, 15, 2), field(text, 17, 2)
     clock = field(text, 19, 4)
     work_date = calendar_date(F.concat(F.lit("20"), yy), mm, dd)
@@ -31,19 +31,21 @@ def parse_punch_lines(lines: DataFrame) -> DataFrame:
         .when(work_date.isNull(), F.lit("bad_date"))
         .when((field(text, 19, 2) > "23") | (field(text, 21, 2) > "59"), F.lit("bad_clock"))
     )
-    return lines.select(
-        "path",
-        "line_no",
-        "file_seq",
-        "content",
-        reason.alias("reason"),
-        to_int(field(text, 7, 5)).alias("employee_id"),
-        work_date.alias("work_date"),
-        F.year(work_date).alias("year"),
-        F.month(work_date).alias("month"),
-        clock.alias("clock"),
-        to_int(field(text, 23, 2)).alias("direction"),
-    )
+    return {
+        "reason": reason,
+        "employee_id": to_int(field(text, 7, 5)),
+        "work_date": work_date,
+        "year": F.year(work_date),
+        "month": F.month(work_date),
+        "clock": clock,
+        "direction": to_int(field(text, 23, 2)),
+    }
+
+
+def parse_punch_lines(lines: DataFrame) -> DataFrame:
+    """Every loadable punch line with its typed fields and ``reason`` (null when valid)."""
+    columns = punch_columns(F.col("content"))
+    return lines.select("path", "line_no", "file_seq", "content", *[v.alias(k) for k, v in columns.items()])
 
 
 def valid_punches(parsed: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ def absence_code(text: Column) -> Column:
     return F.when(all_digits(code), code).otherwise(F.lit(codes.NO_ABSENCE))
 
 
-def parse_roster_lines(lines: DataFrame) -> DataFrame:
-    """Every loadable roster line with its typed fields and ``reason`` (null when valid)."""
-    text = latin1(F.col("content"))
-    n = F.length("content")
+def roster_columns(content: Column) -> dict[str, Column]:
+    """The typed fields of a roster line and its reject ``reason`` (null when valid), by output name."""
+    text = latin1(content)
+    n = F.length(content)
     day, month, year = field(text, 50, 2), field(text, 53, 2), field(text, 56, 4)
     work_date = F.when(digits_at(text, [(50, 2), (53, 2), (56, 4)]), calendar_date(year, month, day))
     reason = (
@@ -66,21 +66,23 @@ def parse_roster_lines(lines: DataFrame) -> DataFrame:
         .when(~digits_at(text, [(0, 5)]), F.lit("bad_number"))
         .when(work_date.isNull(), F.lit("bad_date"))
     )
-    return lines.select(
-        "path",
-        "line_no",
-        "file_seq",
-        "content",
-        reason.alias("reason"),
-        to_int(field(text, 0, 5)).alias("employee_id"),
-        clean_name(text).alias("full_name"),
-        F.rtrim(field(text, 37, 6)).alias("cost_center"),
-        F.rtrim(field(text, 44, 1)).alias("worker_type"),
-        F.rtrim(field(text, 61, 3)).alias("schedule_code"),
-        work_date.alias("work_date"),
-        absence_code(text).alias("absence_code"),
-        F.rtrim(field(text, 65, 3)).alias("plant"),
-    )
+    return {
+        "reason": reason,
+        "employee_id": to_int(field(text, 0, 5)),
+        "full_name": clean_name(text),
+        "cost_center": F.rtrim(field(text, 37, 6)),
+        "worker_type": F.rtrim(field(text, 44, 1)),
+        "schedule_code": F.rtrim(field(text, 61, 3)),
+        "work_date": work_date,
+        "absence_code": absence_code(text),
+        "plant": F.rtrim(field(text, 65, 3)),
+    }
+
+
+def parse_roster_lines(lines: DataFrame) -> DataFrame:
+    """Every loadable roster line with its typed fields and ``reason`` (null when valid)."""
+    columns = roster_columns(F.col("content"))
+    return lines.select("path", "line_no", "file_seq", "content", *[v.alias(k) for k, v in columns.items()])
 
 
 def valid_roster(parsed: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def test_punch_parsing_and_reasons(spark):
                 b"0000000001230240231054500\n",
                 b"0000000001230240131247100\n",
                 b"0000000001230240131096300\n",
-                b"0000000001230240131054502",
+                b"0000000001230240131054502\n",
+                b"\x85\r00000001230240131054500\n",
             ]
         },
     )
@@ -68,6 +69,7 @@ def test_punch_parsing_and_reasons(spark):
     assert got[1]["clock"] == "0045" and got[1]["direction"] == 1
     assert [got[i]["reason"] for i in range(2, 7)] == ["short", "bad_number", "bad_date", "bad_clock", "bad_clock"]
     assert got[7]["reason"] is None and got[7]["direction"] == 2
+    assert got[8]["reason"] is None and got[8]["employee_id"] == 123
 
 
 def _roster_line(emp=b"00123", name=b"KOWALSKI JAN", code=b"   ", date=b"31.01.2024", extra=b""):
@@ -88,6 +90,7 @@ def test_roster_parsing_names_and_codes(spark):
                 _roster_line(date=b"31/01/2024", code=b"000", extra=b" EXTRA FIELDS"),
                 b"00127 SHORT\n",
                 _roster_line(name=b"\x81BC DEF"),
+                _roster_line(date=b"31\x8501\x852024"),
             ]
         },
     )
@@ -103,7 +106,8 @@ def test_roster_parsing_names_and_codes(spark):
     assert got[5]["reason"] == "bad_date"
     assert got[6]["reason"] is None and got[6]["absence_code"] == "000"
     assert got[7]["reason"] == "short"
-    assert got[8]["full_name"] == "�BC DEF"
+    assert got[8]["full_name"] == "\ufffdBC DEF"
+    assert got[9]["reason"] is None and got[9]["work_date"] == dt.date(2024, 1, 31)
 
 
 def test_route_by_first_line(spark):
