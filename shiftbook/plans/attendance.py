@@ -23,7 +23,7 @@ DAY_KEY = ["employee_id", "work_date"]
 
 @dataclass(frozen=True)
 class Lookups:
-    """The four reference tables of the derivation."""
+    """The four lookup tables of the derivation."""
 
     area_map: DataFrame
     absence_codes: DataFrame

@@ -13,9 +13,9 @@ One run (an *attempt*):
 4. write the tiers, the gate report and the listing;
 5. append the ledger rows last, which commits the attempt.
 
-The reference job does this file by file; here every file of the run is
-handled at once, with arrival order carried by ``file_seq`` and resolved by
-joins, so the result does not depend on how files are grouped into runs.
+Files are not handled one by one: every file of the run is handled at
+once, with arrival order carried by ``file_seq`` and resolved by joins, so
+the result does not depend on how files are grouped into runs.
 """
 
 from __future__ import annotations
