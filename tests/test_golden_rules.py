@@ -10,6 +10,7 @@ from shiftbook.plans.attendance import Lookups, derive
 
 DAY = dt.date(2024, 1, 31)
 
+# Staff, codes and delegations below are made up for the test.
 DEFAULT = dict(full_name="X Y", cost_center="100001", worker_type="2", schedule_code="101", plant="100", absence_code="0")
 
 # (employee, roster overrides, punches as (clock, direction), expected presence, reason, code, shift, note)

@@ -72,6 +72,7 @@ def test_punch_parsing_and_reasons(spark):
     assert got[8]["reason"] is None and got[8]["employee_id"] == 123
 
 
+# Names, numbers and dates in these lines are made up for the test.
 def _roster_line(emp=b"00123", name=b"KOWALSKI JAN", code=b"   ", date=b"31.01.2024", extra=b""):
     return emp + b" " + name.ljust(30) + b" 100001 2 " + code + b" " + date + b" 102 100" + extra + b"\r\n"
 
