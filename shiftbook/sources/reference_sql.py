@@ -57,6 +57,37 @@ def _steps(*names: str) -> str:
 INBOX = ("inbox_files",)
 PUNCHES = ("inbox_files", "punch_lines")
 ROSTERS = ("inbox_files", "roster_lines")
+DERIVED = ("inbox_files", "punch_lines", "roster_lines", "../plans/daily_attendance")
+
+ATTENDANCE = (
+    "employee_id, full_name, cost_center, worker_type, schedule_code, absence_code, clock_in, clock_out, month, year, "
+    "shift, area, presence, reason, worker_class, plant, work_date, shift_note, swap_quantity, area_code"
+)
+
+# Query name -> the step of the derivation it returns.
+DERIVATION_STEPS = {
+    "seed_daily": "s_seed",
+    "derive_calendar": "s_calendar",
+    "lookup_area": "s_area",
+    "blank_clocks_to_null": "s_blank",
+    "attach_clock_in": "s_in",
+    "attach_clock_out": "s_out",
+    "classify_worker": "s_class",
+    "lookup_absence": "s_absence",
+    "mark_unexplained": "r1",
+    "mark_day_off": "r2",
+    "mark_union_duty": "r3",
+    "presume_by_cost_center": "r4",
+    "confirm_by_punch": "r5",
+    "presume_by_schedule": "r6",
+    "presume_office_staff": "r7",
+    "lookup_shift": "s_shift",
+    "apply_shift_swaps": "s_swap",
+    "assign_day_off_shift": "r8",
+    "infer_actual_shift": "r9",
+    "override_plant_area": "r10",
+    "daily_attendance": "r10",
+}
 
 FINAL = {
     "file_manifest": (INBOX, "SELECT path, modified_at, size_bytes, file_seq FROM manifest"),
@@ -97,5 +128,10 @@ FROM (SELECT DISTINCT * FROM schedule_codes) GROUP BY schedule_code HAVING count
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     out = {name: _steps(*steps) + "\n" + final for name, (steps, final) in FINAL.items()}
+    derived = _steps(*DERIVED)
+    for name, step in DERIVATION_STEPS.items():
+        out[name] = derived + f"\nSELECT {ATTENDANCE} FROM {step}"
+    out["delegation_exemptions"] = derived + "\nSELECT employee_id, work_date FROM exemptions"
+    out["period_row_counts"] = derived + "\nSELECT work_date, count(*) AS rows FROM r10 GROUP BY work_date"
     out["lookup_key_conflicts"] = LOOKUP_KEY_CONFLICTS
     return out
