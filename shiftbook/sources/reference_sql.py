@@ -113,6 +113,27 @@ FINAL = {
     ),
 }
 
+# Arrival order: a punch is late when a passing roster of a later day arrived before its file;
+# the open period is read over the passing rosters, with the newest file's day when there are none.
+ARRIVALS = """
+classified AS (
+    SELECT m.employee_id, m.work_date, m.year, m.month, substr(m.clock, 1, 2) || ':' || substr(m.clock, 3, 2) AS clock,
+           m.direction, m.file_seq,
+           EXISTS (SELECT 1 FROM gate g WHERE g.ok AND g.file_seq < m.file_seq AND g.period > m.work_date) AS is_late
+    FROM merged m
+),
+open_days AS (SELECT DISTINCT period FROM gate WHERE ok),
+period_raw AS (
+    SELECT coalesce((SELECT max(period) FROM open_days), (SELECT CAST(max(modified_at) AS DATE) FROM feed_files)) AS open_day,
+           (SELECT max(period) FROM open_days WHERE period < (SELECT max(period) FROM open_days)) AS outgoing_day
+),
+period AS (
+    SELECT open_day, outgoing_day,
+           CAST(year(coalesce(outgoing_day, open_day)) AS INTEGER) AS month_year,
+           CAST(month(coalesce(outgoing_day, open_day)) AS INTEGER) AS month_month
+    FROM period_raw
+)"""
+
 LOOKUP_KEY_CONFLICTS = """
 SELECT 'area_map' AS lookup, cost_center AS key_value, count(*) AS rows
 FROM (SELECT DISTINCT * FROM area_map) GROUP BY cost_center HAVING count(*) > 1
@@ -133,5 +154,16 @@ def reference_sql() -> dict[str, str]:
         out[name] = derived + f"\nSELECT {ATTENDANCE} FROM {step}"
     out["delegation_exemptions"] = derived + "\nSELECT employee_id, work_date FROM exemptions"
     out["period_row_counts"] = derived + "\nSELECT work_date, count(*) AS rows FROM r10 GROUP BY work_date"
+    arrivals = _steps(*DERIVED) + ",\n" + ARRIVALS
+    out["late_punches"] = arrivals + "\nSELECT employee_id, work_date, clock, direction, file_seq, is_late FROM classified"
+    out["open_period"] = arrivals + "\nSELECT open_day, outgoing_day, month_year, month_month FROM period"
+    out["expire_punches"] = arrivals + (
+        "\nSELECT employee_id, work_date, year, month, clock, direction, file_seq FROM classified"
+        " WHERE work_date = (SELECT open_day FROM period)"
+    )
+    out["archive_punches"] = arrivals + (
+        "\nSELECT DISTINCT employee_id, work_date, year, month, clock, direction FROM classified"
+        " WHERE work_date IS DISTINCT FROM (SELECT open_day FROM period)"
+    )
     out["lookup_key_conflicts"] = LOOKUP_KEY_CONFLICTS
     return out
