@@ -146,6 +146,39 @@ FROM (SELECT DISTINCT * FROM schedule_codes) GROUP BY schedule_code HAVING count
 """
 
 
+def _rolled_history() -> str:
+    """The derivation's step chain again, over gated roster rows and on-time punches, with names prefixed ``h_``."""
+    text = (_HERE / "../plans/daily_attendance.sql").read_text()
+    text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    names = re.findall(r"^(\w+) AS \(", text, flags=re.M) + ["seeded", "merged"]
+    for name in sorted(set(names), key=len, reverse=True):
+        text = re.sub(rf"\b{name}\b", "h_" + name, text)
+    sources = """h_seeded AS (
+    SELECT DISTINCT employee_id, full_name, cost_center, worker_type, schedule_code, work_date, plant, absence_code
+    FROM roster WHERE path IN (SELECT path FROM gate WHERE ok)
+),
+h_merged AS (
+    SELECT employee_id, work_date, year, month, replace(clock, ':', '') AS clock, direction, file_seq
+    FROM classified WHERE NOT is_late
+),
+"""
+    return sources + text
+
+
+TIERS = """
+tiered AS (
+    SELECT {columns},
+           CASE WHEN work_date = (SELECT open_day FROM period) THEN 'daily'
+                WHEN work_date < (SELECT open_day FROM period)
+                     AND year(work_date) = (SELECT year(outgoing_day) FROM period)
+                     AND month(work_date) = (SELECT month(outgoing_day) FROM period) THEN 'month'
+                WHEN work_date < (SELECT open_day FROM period) THEN 'year' END AS tier
+    FROM h_r10
+    UNION ALL
+    SELECT {columns}, 'snapshot' FROM h_r10 WHERE work_date < (SELECT open_day FROM period)
+)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     out = {name: _steps(*steps) + "\n" + final for name, (steps, final) in FINAL.items()}
@@ -165,5 +198,10 @@ def reference_sql() -> dict[str, str]:
         "\nSELECT DISTINCT employee_id, work_date, year, month, clock, direction FROM classified"
         " WHERE work_date IS DISTINCT FROM (SELECT open_day FROM period)"
     )
+    rolled = arrivals + ",\n" + _rolled_history() + ",\n" + TIERS.format(columns=ATTENDANCE)
+    out["roll_day"] = rolled + f"\nSELECT {ATTENDANCE}, tier FROM tiered WHERE tier IS NOT NULL"
+    out["close_month"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier = 'year'"
+    out["snapshot_daily"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier = 'snapshot'"
+    out["append_rows"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier IN ('year', 'month')"
     out["lookup_key_conflicts"] = LOOKUP_KEY_CONFLICTS
     return out
