@@ -146,18 +146,18 @@ FROM (SELECT DISTINCT * FROM schedule_codes) GROUP BY schedule_code HAVING count
 """
 
 
-def _rolled_history() -> str:
-    """The derivation's step chain again, over gated roster rows and on-time punches, with names prefixed ``h_``."""
+def _chain(prefix: str, roster_filter: str) -> str:
+    """The derivation's step chain again, with names prefixed, over on-time punches and the filtered roster rows."""
     text = (_HERE / "../plans/daily_attendance.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     names = re.findall(r"^(\w+) AS \(", text, flags=re.M) + ["seeded", "merged"]
     for name in sorted(set(names), key=len, reverse=True):
-        text = re.sub(rf"\b{name}\b", "h_" + name, text)
-    sources = """h_seeded AS (
+        text = re.sub(rf"\b{name}\b", prefix + name, text)
+    sources = f"""{prefix}seeded AS (
     SELECT DISTINCT employee_id, full_name, cost_center, worker_type, schedule_code, work_date, plant, absence_code
-    FROM roster WHERE path IN (SELECT path FROM gate WHERE ok)
+    FROM roster WHERE {roster_filter}
 ),
-h_merged AS (
+{prefix}merged AS (
     SELECT employee_id, work_date, year, month, replace(clock, ':', '') AS clock, direction, file_seq
     FROM classified WHERE NOT is_late
 ),
@@ -165,6 +165,56 @@ h_merged AS (
     return sources + text
 
 
+def _rolled_history() -> str:
+    """The chain over gated roster rows and on-time punches (names prefixed ``h_``)."""
+    return _chain("h_", "path IN (SELECT path FROM gate WHERE ok)")
+
+
+# Repairs of the history derived from on-time punches (chain prefixed ``o_``): late = late punches,
+# archive = on-time punches; each punch counts for its own day and, as an exit before 10:00, for the day before.
+REPAIR_CLOCKS = """
+repair_clocks AS (
+    SELECT employee_id, key_date AS work_date,
+           min(clock) FILTER (WHERE NOT is_late AND role = 0 AND direction = 0) AS archive_first_in,
+           min(clock) FILTER (WHERE is_late AND role = 0 AND direction = 0) AS late_first_in,
+           max(clock) FILTER (WHERE is_late AND role = 0 AND direction = 1) AS late_last_out,
+           min(clock) FILTER (WHERE is_late AND role = 1) AS late_morning_out,
+           min(clock) FILTER (WHERE NOT is_late AND role = 1) AS archive_morning_out
+    FROM (
+        SELECT *, 0 AS role, work_date AS key_date FROM classified
+        UNION ALL
+        SELECT *, 1 AS role, CAST(work_date - INTERVAL 1 DAY AS DATE) AS key_date FROM classified
+        WHERE direction = 1 AND clock < '10:00'
+    )
+    GROUP BY employee_id, key_date
+),
+hist AS (
+    SELECT h.*, c.archive_first_in, c.late_first_in, c.late_last_out, c.late_morning_out, c.archive_morning_out
+    FROM o_r10 h LEFT JOIN repair_clocks c ON h.employee_id = c.employee_id AND h.work_date = c.work_date
+),
+restored AS (
+    SELECT * REPLACE (coalesce(archive_first_in, clock_in) AS clock_in) FROM hist
+),
+backfilled_in AS (
+    SELECT * REPLACE (coalesce(late_first_in, clock_in) AS clock_in,
+                      CASE WHEN late_first_in IS NOT NULL THEN '700' ELSE absence_code END AS absence_code,
+                      CASE WHEN late_first_in IS NOT NULL THEN 'O' ELSE presence END AS presence)
+    FROM {source}
+),
+overnight AS (
+    SELECT * REPLACE (CASE WHEN clock_in IS NOT NULL AND clock_out IS NULL
+                           THEN coalesce(late_morning_out, archive_morning_out) ELSE clock_out END AS clock_out)
+    FROM {overnight_source}
+),
+backfilled_out AS (
+    SELECT * REPLACE (CASE WHEN f THEN late_last_out ELSE clock_out END AS clock_out,
+                      CASE WHEN f THEN '700' ELSE absence_code END AS absence_code,
+                      CASE WHEN f THEN 'O' ELSE presence END AS presence)
+    FROM (SELECT *, coalesce(clock_in IS NOT NULL AND clock_out IS NULL AND late_last_out IS NOT NULL, false) AS f
+          FROM {out_source})
+)"""
+
+
 TIERS = """
 tiered AS (
     SELECT {columns},
@@ -203,5 +253,17 @@ def reference_sql() -> dict[str, str]:
     out["close_month"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier = 'year'"
     out["snapshot_daily"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier = 'snapshot'"
     out["append_rows"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier IN ('year', 'month')"
+    history = arrivals + ",\n" + _chain("o_", "true")
+    single = {
+        "restore_archived_clock_in": ("hist", "hist", "hist", "restored"),
+        "backfill_clock_in": ("hist", "hist", "hist", "backfilled_in"),
+        "close_overnight_shifts": ("hist", "hist", "hist", "overnight"),
+        "backfill_clock_out": ("hist", "hist", "hist", "backfilled_out"),
+        "repair_history": ("restored", "backfilled_in", "overnight", "backfilled_out"),
+    }
+    for name, (source, overnight_source, out_source, final) in single.items():
+        repairs = REPAIR_CLOCKS.format(source=source, overnight_source=overnight_source, out_source=out_source)
+        out[name] = history + ",\n" + repairs + f"\nSELECT {ATTENDANCE} FROM {final}"
+    out["delete_by_date"] = history + f"\nSELECT {ATTENDANCE} FROM o_r10 WHERE work_date IS DISTINCT FROM (SELECT open_day FROM period)"
     out["lookup_key_conflicts"] = LOOKUP_KEY_CONFLICTS
     return out
