@@ -134,6 +134,34 @@ period AS (
     FROM period_raw
 )"""
 
+# The minimal slice: seed, clocks, absence dictionary, no-code clearing, days off, punch confirmation, rota shift.
+CORE = """
+c_abs AS (
+    SELECT * EXCLUDE (k_reason, k_presence, hit) REPLACE (CASE WHEN hit THEN k_reason ELSE reason END AS reason,
+                                                          CASE WHEN hit THEN k_presence ELSE presence END AS presence)
+    FROM (SELECT s.*, k.reason AS k_reason, k.presence AS k_presence,
+                 coalesce(s.absence_code <> '0' AND k.absence_code IS NOT NULL, false) AS hit
+          FROM s_out s LEFT JOIN reasons k ON s.absence_code = k.absence_code)
+),
+c_r1 AS (
+    SELECT * REPLACE (CASE WHEN absence_code = '0' THEN NULL ELSE presence END AS presence,
+                      CASE WHEN absence_code = '0' THEN NULL ELSE reason END AS reason) FROM c_abs
+),
+c_r2 AS (
+    SELECT * EXCLUDE (f) REPLACE (CASE WHEN f THEN 'W' ELSE presence END AS presence, CASE WHEN f THEN 'Z_WOLNE' ELSE reason END AS reason,
+                                  CASE WHEN f THEN '1' ELSE shift END AS shift, CASE WHEN f THEN '703' ELSE absence_code END AS absence_code)
+    FROM (SELECT *, coalesce(schedule_code IN ('900', '901', '902') AND clock_in IS NULL AND absence_code = '0', false) AS f FROM c_r1)
+),
+c_r5 AS (
+    SELECT * REPLACE (CASE WHEN clock_in IS NOT NULL THEN 'O' ELSE presence END AS presence,
+                      CASE WHEN clock_in IS NOT NULL THEN 'Obecny' ELSE reason END AS reason,
+                      CASE WHEN clock_in IS NOT NULL THEN '700' ELSE absence_code END AS absence_code) FROM c_r2
+),
+c_shift AS (
+    SELECT s.* REPLACE (CASE WHEN s.shift_note IS NULL AND k.schedule_code IS NOT NULL THEN k.shift ELSE s.shift END AS shift)
+    FROM c_r5 s LEFT JOIN shifts k ON s.schedule_code = k.schedule_code
+)"""
+
 LOOKUP_KEY_CONFLICTS = """
 SELECT 'area_map' AS lookup, cost_center AS key_value, count(*) AS rows
 FROM (SELECT DISTINCT * FROM area_map) GROUP BY cost_center HAVING count(*) > 1
@@ -265,5 +293,25 @@ def reference_sql() -> dict[str, str]:
         repairs = REPAIR_CLOCKS.format(source=source, overnight_source=overnight_source, out_source=out_source)
         out[name] = history + ",\n" + repairs + f"\nSELECT {ATTENDANCE} FROM {final}"
     out["delete_by_date"] = history + f"\nSELECT {ATTENDANCE} FROM o_r10 WHERE work_date IS DISTINCT FROM (SELECT open_day FROM period)"
+    out["attach_clock_out_after_in"] = derived + f"""
+SELECT {ATTENDANCE} FROM (
+    SELECT s.* REPLACE (CASE WHEN s.clock_in IS NOT NULL AND c.last_out > s.clock_in THEN c.last_out ELSE s.clock_out END AS clock_out)
+    FROM s_in s LEFT JOIN day_clocks c ON s.employee_id = c.employee_id AND s.work_date = c.work_date
+)"""
+    out["attendance_core"] = derived + ",\n" + CORE + (
+        "\nSELECT employee_id, work_date, schedule_code, absence_code, clock_in, clock_out, presence, reason, shift FROM c_shift"
+    )
+    out["replace_snapshot"] = rolled + f"\nSELECT {ATTENDANCE} FROM h_r10 WHERE work_date = (SELECT open_day FROM period)"
+    out["replace_day"] = rolled + f"\nSELECT {ATTENDANCE} FROM tiered WHERE tier = 'month'"
+    out["punch_housekeeping"] = arrivals + (
+        "\nSELECT DISTINCT employee_id, work_date, year, month, clock, direction, CAST(NULL AS INTEGER) AS file_seq,"
+        " 'archive' AS store FROM classified WHERE work_date IS DISTINCT FROM (SELECT open_day FROM period)"
+        "\nUNION ALL SELECT employee_id, work_date, year, month, clock, direction, file_seq, 'live' FROM classified"
+        " WHERE work_date = (SELECT open_day FROM period)"
+    )
+    # The file-stream ingest and live store must equal the batch results over the same files.
+    out["punch_stream_ingest"] = out["ingest_punches"]
+    out["roster_stream_ingest"] = out["ingest_roster"]
+    out["live_punches_stream"] = out["expire_punches"]
     out["lookup_key_conflicts"] = LOOKUP_KEY_CONFLICTS
     return out
