@@ -13,7 +13,7 @@ def hhmm(clock: Column) -> Column:
     """
     padded = F.lpad(clock, 4, "0")
     return F.when(
-        clock.rlike("^[0-9]{1,4}$"),
+        clock.rlike(r"\A[0-9]{1,4}\z"),
         F.concat(F.substring(padded, 1, 2), F.lit(":"), F.substring(padded, 3, 2)),
     ).otherwise(clock)
 

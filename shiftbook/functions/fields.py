@@ -53,8 +53,12 @@ def digits_at(text: Column, spans: list[tuple[int, int]]) -> Column:
 
 
 def all_digits(value: Column, width: int | None = None) -> Column:
-    """True when the value is made of ASCII digits only (exactly ``width`` of them if given)."""
-    pattern = "^[0-9]+$" if width is None else "^[0-9]{%d}$" % width
+    """True when the value is made of ASCII digits only (exactly ``width`` of them if given).
+
+    Anchored with \\A and \\z: ``$`` would also match before a final line
+    terminator, and legacy bytes such as 0x85 decode to one.
+    """
+    pattern = r"\A[0-9]+\z" if width is None else r"\A[0-9]{%d}\z" % width
     return value.rlike(pattern)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.session import materialize, new_run_folder
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order), without one-task sorting.
@@ -12,10 +14,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     Rows are range-partitioned by the order, numbered inside each range, and
     offset by the sizes of the ranges before them. Only the per-range counts
     (one row per partition) go through a single window.
+
+    The ranged rows are written once, with their range, and both the sizes
+    and the rows are read from that table. Range bounds come from a sample,
+    so a second evaluation could cut the ranges elsewhere, and offsets would
+    then belong to other rows.
     """
     spark = df.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    cut = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(cut, new_run_folder(spark, "numbering"), "ranges")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

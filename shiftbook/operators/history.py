@@ -26,7 +26,8 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
 
     Columns: archive_first_in, late_first_in, late_last_out (same day),
     late_morning_out and archive_morning_out (exits of the next day before
-    10:00), and late_hits (late punches that bear on the day). ``late_filter``
+    10:00), and late_hits (late entries and exits that bear on the
+    day; other directions repair nothing). ``late_filter``
     may restrict which late punches count for which day; it sees the punch
     columns plus ``key_date``, the day the punch would repair.
     """
@@ -58,7 +59,7 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
             F.max(F.when(late_flag & same & exit_, clock)).alias("late_last_out"),
             F.min(F.when(late_flag & morning, clock)).alias("late_morning_out"),
             F.min(F.when(archive_flag & morning, clock)).alias("archive_morning_out"),
-            F.count(F.when(late_flag, F.lit(1))).alias("late_hits"),
+            F.count(F.when(late_flag & (entry | exit_), F.lit(1))).alias("late_hits"),
         )
         .withColumnRenamed("key_date", "work_date")
     )

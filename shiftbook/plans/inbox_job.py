@@ -95,6 +95,18 @@ def build_tiers(staged_punches: DataFrame, roster: DataFrame, refs: Lookups, las
     return repaired.unionByName(snapshots), gate
 
 
+def number_arrivals(store: Store, listing: DataFrame) -> DataFrame:
+    """Number the listing's files that no committed run has numbered, after the highest stored number.
+
+    Stored numbers never change, so the first file that held a punch stays
+    first when the inbox is emptied or a file with an older time turns up.
+    """
+    listed = store.manifest(store.committed_attempts())
+    start = timeline.last_file_seq(listed)
+    fresh = inbox.file_manifest(listing.join(listed.select("path"), "path", "left_anti"))
+    return fresh.withColumn("file_seq", (F.col("file_seq") + F.lit(start)).cast("int"))
+
+
 def run_inbox_batch(
     spark: SparkSession,
     inputs: Inputs,
@@ -106,22 +118,20 @@ def run_inbox_batch(
 ) -> RunReport:
     """Load the inbox's new files into the store at ``store_root``; a no-op when none are new.
 
-    ``manifest`` and ``feed_lines`` default to the whole listing of
-    ``inputs``; a file stream passes one micro-batch's files instead. With
+    ``manifest`` (files with path, modified_at, size_bytes) and ``feed_lines``
+    default to the whole listing of ``inputs``; a file stream passes one
+    micro-batch's files instead. With
     ``derive`` false only the staged lines, rejects and ledger are written.
     """
     store = Store(spark, store_root)
     feed_lines = feed_lines if feed_lines is not None else inputs.feed_lines
     with _phase("list"):
-        manifest = manifest if manifest is not None else inbox.file_manifest(inputs.feed_files)
+        manifest = number_arrivals(store, manifest if manifest is not None else inputs.feed_files)
         known = store.ledger().select("path").unionByName(inputs.load_ledger.select("path"))
         fresh = inbox.new_files(manifest, known).cache()
         count = fresh.count()
     attempt = new_attempt()
     if count == 0:
-        # Nothing new: only the listing is recorded, so arrival numbers stay continuous.
-        store.write_manifest(manifest, attempt)
-        store.commit(attempt, has_tiers=False)
         fresh.unpersist()
         return RunReport(None, 0, [])
     with _phase("stage"):

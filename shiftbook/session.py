@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,10 +40,7 @@ def shared_work_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run's outputs under the shared work root."""
-    path = f"{shared_work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    return f"{shared_work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, folder: str, name: str):
