@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftbook.llm import bpe, token_counts, token_store
+from shiftbook.llm import bpe, decontaminate, simhash, token_counts, token_store
 from shiftbook.llm.pieces import tokenizer_json
 from shiftbook.session import new_run_folder
 
@@ -28,3 +28,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_json())
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items, and which items."""
+    return decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
