@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftbook.llm import bpe, decontaminate, simhash, token_counts, token_store
+from shiftbook.llm import bpe, decontaminate, language_model, neighbours, simhash, token_counts, token_store, toxicity
 from shiftbook.llm.pieces import tokenizer_json
 from shiftbook.session import new_run_folder
 
@@ -38,3 +39,21 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items, and which items."""
     return decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels, by key, is never learnt from."""
+    docs, held_out = table(spark, folder, "documents"), F.coalesce(toxicity.fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = toxicity.fit(docs, table(spark, folder, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learnt from nine tenths of them, chosen by key."""
+    return language_model.score_texts(table(spark, folder, "documents"), toxicity.fold(F.col("doc_id"), 10) != 0)
