@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import bpe, decontaminate, language_model, neighbours, simhash, token_counts, token_store, toxicity
+from shiftbook.llm import bpe, decontaminate, html_text, language, language_model, neighbours, simhash, token_counts, token_store, toxicity
 from shiftbook.llm.pieces import tokenizer_json
 from shiftbook.session import new_run_folder
 
@@ -57,3 +57,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model learnt from nine tenths of them, chosen by key."""
     return language_model.score_texts(table(spark, folder, "documents"), toxicity.fold(F.col("doc_id"), 10) != 0)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page from its text, markup, address and host."""
+    model = language.train_text_model(table(spark, folder, "documents"))
+    pages = table(spark, folder, "pages")
+    return language.detect(pages, model, ["page_id", "url"], **language.page_evidence(F.col("url"), F.col("html")))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts, comments and other surroundings."""
+    pages = table(spark, folder, "pages")
+    texts = html_text.main_text(pages.select("page_id", "url", "html"), html_text.fit(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
