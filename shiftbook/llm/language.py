@@ -12,6 +12,7 @@ on a host. Rare hosts lean on their domain, and rare domains on all rows.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,9 +69,12 @@ def train_text_model(
     languages = [r["l"] for r in labelled.groupBy("l").count().orderBy(F.desc("count"), "l").limit(200).collect()]
     counts = np.full((BUCKETS, len(languages) + 1), 0.5)
     for i, name in enumerate(languages):
+        words: Counter[str] = Counter()
         for row in labelled.filter(F.col("l") == name).orderBy("h").limit(per_language).select("t").collect():
-            for word in words_of(row["t"]):
-                np.add.at(counts[:, i], grams(word), 1.0)
+            words.update(words_of(row["t"]))
+        found = [grams(w) for w in words]
+        times = np.repeat(list(words.values()), [len(g) for g in found])
+        counts[:, i] += np.bincount(np.concatenate(found), times, BUCKETS) if found else 0
     counts[:, -1] = 1.0
     return TextModel([*languages, UNKNOWN], np.log(counts / counts.sum(0)))
 
