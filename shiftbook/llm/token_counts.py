@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.frequent import commonest
 from shiftbook.llm.pieces import PRE_TOKEN, PieceCache, Splitter, special_ids
+from shiftbook.session import materialize, new_run_folder
 
 
 class LengthEncoder:
@@ -69,15 +71,9 @@ def frequent_pieces(docs: DataFrame, tokenizer: str, text: str = "text", table_s
         top = [(p, n) for p, n in counts.most_common(table_size) if n > 1 and 0 < len(p) <= 40]
         yield pd.DataFrame(top, columns=["piece", "n"]).astype({"piece": object, "n": "int64"})
 
-    top = (
-        docs.select(F.col(text).alias("t"))
-        .mapInPandas(heavy, "piece string, n long")
-        .groupBy("piece")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "piece")
-        .limit(table_size)
-        .collect()
-    )
+    reported = docs.select(F.col(text).alias("t")).mapInPandas(heavy, "piece string, n long")
+    counts = reported.groupBy("piece").agg(F.sum("n").alias("n"))
+    top = commonest(materialize(counts, new_run_folder(docs.sparkSession, "pieces"), "counts"), "n", table_size)
     encoder = LengthEncoder(tokenizer, ("", b""))
     pieces = [r["piece"] for r in top]
     return " ".join(pieces), np.array([encoder.splitter.spaced[p] for p in pieces], np.uint16).tobytes()
