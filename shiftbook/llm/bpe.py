@@ -63,7 +63,7 @@ class Vocabulary:
         self.shorter: dict[int, int] = {}
         self.length_of = self.lengths.tolist()
         self.may_follow = lru_cache(maxsize=200_000)(self._may_follow)
-        self.pre_tokens = PieceCache(self._encode_bytes, limit=100_000)
+        self.pre_tokens = PieceCache(self._encode_bytes, limit=400_000)
 
     def _offsets(self, ids: dict[bytes, int]) -> None:
         """All tokens' bytes in one array, and where each id's bytes start and end in it."""

@@ -35,7 +35,7 @@ class LengthEncoder:
         library.no_truncation()
         library.no_padding()
         count = lambda piece: len(library.encode(piece, add_special_tokens=False).ids)
-        pre_tokens = PieceCache(count, limit=100_000)
+        pre_tokens = PieceCache(count, limit=400_000)
         compute = lambda piece: sum(map(pre_tokens.__getitem__, PRE_TOKEN.findall(piece)))
         self.splitter = Splitter(compute, dict.fromkeys(special_ids(tokenizer), 1))
         blob, lengths = frequent

@@ -124,7 +124,7 @@ class LibraryEncoder:
         library.no_truncation()
         library.no_padding()
         encode = lambda piece: np.array(library.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
-        pre_tokens = PieceCache(encode, limit=100_000)
+        pre_tokens = PieceCache(encode, limit=400_000)
         special = {s: np.uint32(i).tobytes() for s, i in special_ids(tokenizer).items()}
         compute = lambda piece: b"".join(map(pre_tokens.__getitem__, PRE_TOKEN.findall(piece)))
         self.splitter = Splitter(compute, special)
