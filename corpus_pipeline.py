@@ -63,11 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
-    tokenizer = tokenizer_json()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("exact")
-    )
+    return bpe.encode(docs, tokenizer_json(), ["doc_id", "lang", "source"])
 
 
 STAGES = [

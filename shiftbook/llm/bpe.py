@@ -63,7 +63,7 @@ class Vocabulary:
         self.shorter: dict[int, int] = {}
         self.length_of = self.lengths.tolist()
         self.may_follow = lru_cache(maxsize=200_000)(self._may_follow)
-        self.pre_tokens = PieceCache(self._encode_bytes, limit=400_000)
+        self.pre_tokens = PieceCache(self._encode_bytes, limit=200_000)
 
     def _offsets(self, ids: dict[bytes, int]) -> None:
         """All tokens' bytes in one array, and where each id's bytes start and end in it."""
@@ -174,16 +174,29 @@ def encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add ``ids``: the BPE token ids of each whole text (null reads as empty)."""
+def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row, then n_tokens, token_ids and exact.
 
-    @F.pandas_udf("array<int>")
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    token_ids are the BPE ids of the whole text (null reads as empty), exact
+    says whether decoding them gives the text back. Ids leave the task in
+    frames of a few hundred rows, so long batches of texts need little memory.
+    """
+    rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoder(tokenizer)
-        for batch in texts:
-            yield pd.Series([bpe.encode(t or "").astype("int32") for t in batch], dtype=object)
+        for batch in batches:
+            for at in range(0, len(batch), 250):
+                some = batch.iloc[at : at + 250]
+                ids = [bpe.encode(t) for t in some["_text"]]
+                yield some[keep].assign(
+                    n_tokens=[len(i) for i in ids],
+                    token_ids=[i.astype("int32") for i in ids],
+                    exact=[bpe.decode(i) == t for i, t in zip(ids, some["_text"])],
+                )
 
-    return docs.withColumn(ids, run(F.col(text)))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInPandas(run, f"{kept}, n_tokens long, token_ids array<int>, exact boolean")
 
 
 def decode(tokens: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

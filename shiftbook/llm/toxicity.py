@@ -163,7 +163,12 @@ def calibrate(weights: np.ndarray, texts: list[str], labels: np.ndarray) -> Mode
     The score crosses THRESHOLD at the cut that finds most toxic texts, where
     a false alarm weighs as much as ``FALSE_ALARM`` misses. Among equal cuts it lies nearer the
     clean texts, whose scores are closer together than those of toxic ones.
+
+    Word weights are first taken relative to the mean word of clean texts, so
+    that the zeros which fill up a short text speak neither for nor against it.
     """
+    words = [w for t, label in zip(texts, labels) if not label for w in words_of(t)] or [""]
+    weights = weights - np.mean([weights[subwords(w)].mean() for w in sorted(set(words))])
     raw = Model(weights, 1.0, 0.0).window_scorer()
     tops = np.array([raw(t) for t in texts])
     cuts = np.unique(tops)
@@ -173,7 +178,7 @@ def calibrate(weights: np.ndarray, texts: list[str], labels: np.ndarray) -> Mode
     alarms = 1 - np.searchsorted(clean, cuts) / max(1, len(clean))
     gain = found - FALSE_ALARM * alarms
     best = cuts[gain >= gain.max() - 1e-9]
-    middle = float(0.75 * best[0] + 0.25 * best[-1])
+    middle = float(0.6 * best[0] + 0.4 * best[-1])
     slope = 4 / max(float(np.abs(tops - middle).mean()), 1e-6)
     return Model(weights, slope, float(np.log(THRESHOLD / (1 - THRESHOLD)) - slope * middle))
 
