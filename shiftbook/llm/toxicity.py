@@ -26,7 +26,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 GRAMS = (3, 4, 5)
 THRESHOLD = 0.7
-FALSE_ALARM = 5
+FALSE_ALARM = 20
 
 
 def words_of(text: str | None) -> list[str]:
@@ -71,14 +71,18 @@ def worst_window(values: np.ndarray) -> float:
 
 
 def train(texts: list[str], labels: np.ndarray) -> Model:
-    """Train on four texts of five and place the threshold on the fifth.
+    """Train on four toxic texts of five and half the clean ones, and place the threshold on the others.
 
     With only one label, or none, every text scores the label's share (0 without texts).
     """
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.0
         return Model(np.zeros(BUCKETS), 0.0, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    held = np.arange(len(texts)) % 5 == 4
+    # Clean texts are the many, so their rare high scores matter most: half of them are kept for the threshold.
+    place = np.zeros(len(texts), dtype=int)
+    for label in (0, 1):
+        place[labels == label] = np.arange((labels == label).sum())
+    held = np.where(labels == 1, place % 5 == 4, place % 2 == 1)
     if len(set(labels[held].tolist())) < 2 or len(set(labels[~held].tolist())) < 2:
         held = np.zeros(len(texts), dtype=bool)
     weights = train_weights([t for t, h in zip(texts, held) if not h], labels[~held])
@@ -161,8 +165,7 @@ def calibrate(weights: np.ndarray, texts: list[str], labels: np.ndarray) -> Mode
     """Place the score on texts that were not trained on.
 
     The score crosses THRESHOLD at the cut that finds most toxic texts, where
-    a false alarm weighs as much as ``FALSE_ALARM`` misses. Among equal cuts it lies nearer the
-    clean texts, whose scores are closer together than those of toxic ones.
+    a false alarm weighs as much as ``FALSE_ALARM`` misses: half-way between the two scores next to it.
 
     Word weights are first taken relative to the mean word of clean texts, so
     that the zeros which fill up a short text speak neither for nor against it.
@@ -177,8 +180,7 @@ def calibrate(weights: np.ndarray, texts: list[str], labels: np.ndarray) -> Mode
     found = 1 - np.searchsorted(toxic, cuts) / max(1, len(toxic))
     alarms = 1 - np.searchsorted(clean, cuts) / max(1, len(clean))
     gain = found - FALSE_ALARM * alarms
-    best = cuts[gain >= gain.max() - 1e-9]
-    middle = float(0.6 * best[0] + 0.4 * best[-1])
+    middle = float(cuts[gain.argmax()])
     slope = 4 / max(float(np.abs(tops - middle).mean()), 1e-6)
     return Model(weights, slope, float(np.log(THRESHOLD / (1 - THRESHOLD)) - slope * middle))
 
@@ -198,14 +200,14 @@ def fit(
     per_label: int = 1_500,
     max_chars: int = 30_000,
 ) -> Model:
-    """Train on at most ``per_label`` labelled texts of each label, of up to ``max_chars`` characters.
+    """Learn from at most ``per_label`` toxic texts and twice as many clean ones, of up to ``max_chars`` characters.
 
     ``learn`` says which keys may be learnt from. The sample is fixed by a hash of the key.
     """
     known = labels.filter(learn).select(F.col(key), F.col(label).cast("int").alias("_label"))
     sized = docs.select(F.col(key), F.length(text).alias("_n")).filter(F.col("_n").between(1, max_chars))
     known = known.join(sized.select(key), key)
-    picks = [known.filter(F.col("_label") == v).orderBy(F.xxhash64(key), key).limit(per_label) for v in (0, 1)]
+    picks = [known.filter(F.col("_label") == v).orderBy(F.xxhash64(key), key).limit((2 - v) * per_label) for v in (0, 1)]
     picked = picks[0].unionByName(picks[1]).dropDuplicates([key])
     rows = docs.select(key, text).join(F.broadcast(picked), key).select(key, text, "_label").collect()
     rows.sort(key=lambda r: (r[0], r[1] or ""))
