@@ -1,4 +1,4 @@
-"""The commonest rows of a table of counts, found without sorting it."""
+"""Bounded picks for the driver: the commonest rows of a table of counts, and samples of texts."""
 
 from __future__ import annotations
 
@@ -25,3 +25,13 @@ def commonest(counts: DataFrame, count: str, limit: int) -> list[Row]:
         return []
     rows = counts.filter(step >= least).collect()
     return sorted(rows, key=lambda r: (-r[count], r[0]))
+
+
+def sample_texts(rows: DataFrame, text: str, limit: int) -> list[str]:
+    """The distinct texts of the ``limit`` smallest hashes; only their hashes are compared over all rows."""
+    hashed = rows.select(F.col(text).alias("t"), F.xxhash64(text).alias("h"))
+    least = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(limit).collect()]
+    if not least:
+        return []
+    picked = hashed.filter(F.col("h") <= least[-1]).groupBy("h").agg(F.min("t").alias("t")).collect()
+    return [r["t"] for r in sorted(picked, key=lambda r: r["h"])]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.boosting import Trees, boost
+from shiftbook.llm.frequent import sample_texts
 from shiftbook.llm.html_dom import Node, read
 
 # Names that pages give to their parts; each training page draws from them.
@@ -239,7 +240,7 @@ def train(pages: list[str], layouts: int = 700, seed: int = 5) -> Extractor:
 def fit(pages: DataFrame, html: str = "html", sample: int = 300, max_chars: int = 50_000) -> Extractor:
     """Train with at most ``sample`` pages of up to ``max_chars`` characters, fixed by a hash of the page."""
     sized = pages.filter(F.length(html).between(1, max_chars))
-    return train([r[0] for r in sized.orderBy(F.xxhash64(html)).select(html).limit(sample).collect()])
+    return train(sample_texts(sized, html, sample))
 
 
 def main_text(pages: DataFrame, extractor: Extractor, html: str = "html", text: str = "text") -> DataFrame:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.frequent import sample_texts
 from shiftbook.llm.pieces import PieceCache
 from shiftbook.session import materialize, new_run_folder
 
@@ -64,14 +65,14 @@ def train_text_model(
 ) -> TextModel:
     """Learn from at most ``per_language`` texts of each language, of up to ``max_chars`` characters, fixed by a hash."""
     labelled = texts.filter(F.col(language).isNotNull() & F.length(text).between(1, max_chars)).select(
-        F.lower(F.col(language)).alias("l"), F.col(text).alias("t"), F.xxhash64(text).alias("h")
+        F.lower(F.col(language)).alias("l"), F.col(text).alias("t")
     )
     languages = [r["l"] for r in labelled.groupBy("l").count().orderBy(F.desc("count"), "l").limit(200).collect()]
     counts = np.full((BUCKETS, len(languages) + 1), 0.5)
     for i, name in enumerate(languages):
         words: Counter[str] = Counter()
-        for row in labelled.filter(F.col("l") == name).orderBy("h").limit(per_language).select("t").collect():
-            words.update(words_of(row["t"]))
+        for found_text in sample_texts(labelled.filter(F.col("l") == name), "t", per_language):
+            words.update(words_of(found_text))
         found = [grams(w) for w in words]
         times = np.repeat(list(words.values()), [len(g) for g in found])
         counts[:, i] += np.bincount(np.concatenate(found), times, BUCKETS) if found else 0
