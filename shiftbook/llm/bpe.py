@@ -24,14 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.llm.pieces import PRE_TOKEN, PieceCache, Splitter, special_ids
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write bytes: printable Latin-1 as is, the rest from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+from shiftbook.llm.pieces import PieceCache, Splitter, byte_letters, pre_tokens_of, special_ids
 
 
 class Vocabulary:
@@ -139,7 +132,7 @@ class Vocabulary:
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of a piece of text, as 32-bit unsigned integers."""
-        return b"".join(map(self.pre_tokens.__getitem__, PRE_TOKEN.findall(piece)))
+        return b"".join(map(self.pre_tokens.__getitem__, pre_tokens_of(piece)))
 
     def _encode_bytes(self, pre_token: str) -> bytes:
         return array("I", self.encode_pre_token(pre_token.encode("utf-8"))).tobytes()

@@ -23,6 +23,33 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # Where cutting at every space would split one run of white space. Python's \s also holds
 # U+001C to U+001F, which the pattern above takes for other characters; such texts take the slow way.
 INNER_RUN = re.compile(r"\s (?!\S)|[\x1c-\x1f]")
+# Most pieces are plain words, which are one pre-token.
+PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
+
+
+def pre_tokens_of(piece: str) -> list[str]:
+    """The pre-tokens of a piece of text."""
+    return [piece] if PLAIN_WORD.fullmatch(piece) else PRE_TOKEN.findall(piece)
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable Latin-1 as is, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def library_ids(tokenizer: str) -> Callable[[str], list[int]]:
+    """The tokenizers library's ids of one pre-token.
+
+    Asks the library's model itself: encoding through its whole pipeline
+    would look for special strings and pre-tokens again, at twice the time.
+    """
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(tokenizer).model
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    return lambda pre_token: [t.id for t in model.tokenize(pre_token.encode("utf-8").decode("latin-1").translate(letters))]
 
 
 class PieceCache(dict):

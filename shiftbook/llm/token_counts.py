@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.frequent import commonest
-from shiftbook.llm.pieces import PRE_TOKEN, PieceCache, Splitter, special_ids
+from shiftbook.llm.pieces import PieceCache, Splitter, library_ids, pre_tokens_of, special_ids
 from shiftbook.session import materialize, new_run_folder
 
 
@@ -29,14 +29,9 @@ class LengthEncoder:
     """Number of tokens of whole texts; the frequent table answers first, the cache next, the library last."""
 
     def __init__(self, tokenizer: str, frequent: tuple[str, bytes]):
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer)
-        library.no_truncation()
-        library.no_padding()
-        count = lambda piece: len(library.encode(piece, add_special_tokens=False).ids)
-        pre_tokens = PieceCache(count, limit=400_000)
-        compute = lambda piece: sum(map(pre_tokens.__getitem__, PRE_TOKEN.findall(piece)))
+        ids = library_ids(tokenizer)
+        pre_tokens = PieceCache(lambda pre_token: len(ids(pre_token)), limit=400_000)
+        compute = lambda piece: sum(map(pre_tokens.__getitem__, pre_tokens_of(piece)))
         self.splitter = Splitter(compute, dict.fromkeys(special_ids(tokenizer), 1))
         blob, lengths = frequent
         if blob:

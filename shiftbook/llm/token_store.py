@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftbook.llm.pieces import PRE_TOKEN, PieceCache, Splitter, special_ids
+from shiftbook.llm.pieces import PieceCache, Splitter, library_ids, pre_tokens_of, special_ids
 
 CHUNK_BITS = 8
 RANK_BLOCK = 512
@@ -118,16 +119,12 @@ class LibraryEncoder:
     """Whole texts to ids by the tokenizers library, asked once per distinct pre-token while it is cached."""
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer)
-        library.no_truncation()
-        library.no_padding()
-        encode = lambda piece: np.array(library.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+        ids = library_ids(tokenizer)
+        encode = lambda pre_token: array("I", ids(pre_token)).tobytes()
         pre_tokens = PieceCache(encode, limit=400_000)
         special = {s: np.uint32(i).tobytes() for s, i in special_ids(tokenizer).items()}
-        compute = lambda piece: b"".join(map(pre_tokens.__getitem__, PRE_TOKEN.findall(piece)))
-        self.splitter = Splitter(compute, special)
+        compute = lambda piece: b"".join(map(pre_tokens.__getitem__, pre_tokens_of(piece)))
+        self.splitter = Splitter(compute, special, limit=500_000)
 
     def __call__(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(self.splitter.values(text)), dtype=np.uint32)
