@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shiftbook import codes
 
 DAY_KEY = ["employee_id", "work_date"]
+REPAIRED_COLUMNS = ["clock_in", "clock_out", "absence_code", "presence"]
 
 
 def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | None = None) -> DataFrame:
@@ -26,10 +27,9 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
 
     Columns: archive_first_in, late_first_in, late_last_out (same day),
     late_morning_out and archive_morning_out (exits of the next day before
-    10:00), and late_hits (late entries and exits that bear on the
-    day; other directions repair nothing). ``late_filter``
-    may restrict which late punches count for which day; it sees the punch
-    columns plus ``key_date``, the day the punch would repair.
+    10:00). ``late_filter`` may restrict which late punches count for which
+    day; it sees the punch columns plus ``key_date``, the day the punch would
+    repair.
     """
     src = (
         late.select("employee_id", "work_date", "clock", "direction", *[c for c in late.columns if c.startswith("t_")])
@@ -59,7 +59,6 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
             F.max(F.when(late_flag & same & exit_, clock)).alias("late_last_out"),
             F.min(F.when(late_flag & morning, clock)).alias("late_morning_out"),
             F.min(F.when(archive_flag & morning, clock)).alias("archive_morning_out"),
-            F.count(F.when(late_flag & (entry | exit_), F.lit(1))).alias("late_hits"),
         )
         .withColumnRenamed("key_date", "work_date")
     )
@@ -126,20 +125,20 @@ def repair(
     archive: DataFrame,
     steps: list[str] | None = None,
     late_filter: Column | None = None,
-    only_touched: bool = False,
+    may_change: Column | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Apply the repair steps (default: all, entries before exits) to ``history``.
 
-    With ``only_touched`` a row changes only when at least one late punch
-    bears on it; other rows are returned as they were.
+    Rows for which ``may_change`` is false are returned as they were.
+    ``extra`` adds columns computed from the repaired row and ``repair_clocks``.
     """
     clocks = repair_clocks(late, archive, late_filter)
     df = _with_clocks(history, clocks)
-    may_change = F.coalesce(F.col("late_hits"), F.lit(0)) > 0 if only_touched else F.lit(True)
-    df = df.withColumn("_may_change", may_change)
+    df = df.withColumn("_may_change", may_change if may_change is not None else F.lit(True))
     for name in steps or REPAIR_ORDER:
         df = REPAIR_STEPS[name](df)
-    return df.select(*history.columns)
+    return df.select(*history.columns, *[c.alias(name) for name, c in (extra or {}).items()])
 
 
 def restore_archived_clock_in(history: DataFrame, archive: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ History rows are kept in one store and told apart by ``tier``: the open day
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import operator
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 
+log = logging.getLogger(__name__)
+
 COMPARISONS = {
     "=": operator.eq,
     "<>": operator.ne,
@@ -46,15 +49,30 @@ def assign_tiers(history: DataFrame, open_day: dt.date | None, outgoing_day: dt.
     day = F.col("work_date")
     if open_day is None:
         return history.withColumn("tier", F.lit("daily")).limit(0)
-    o = F.lit(open_day)
     if outgoing_day is not None:
         same_month = (F.year(day) == outgoing_day.year) & (F.month(day) == outgoing_day.month)
     else:
         same_month = F.lit(False)
-    tier = F.when(day == o, F.lit("daily")).when((day < o) & same_month, F.lit("month")).when(day < o, F.lit("year"))
-    live = history.withColumn("tier", tier).filter(F.col("tier").isNotNull())
-    snapshot = history.filter(day < o).withColumn("tier", F.lit("snapshot"))
-    return live.unionByName(snapshot)
+    closed = F.when(same_month, F.lit("month")).otherwise(F.lit("year"))
+    held_in = F.when(day == F.lit(open_day), F.array(F.lit("daily"))).when(
+        day < F.lit(open_day), F.array(closed, F.lit("snapshot"))
+    )
+    return history.withColumn("tier", F.explode(held_in))
+
+
+def checked_transfer(source: DataFrame, copied: DataFrame) -> DataFrame:
+    """``copied`` if it holds as many rows of every period as ``source``; otherwise nothing moves.
+
+    A mismatch is logged with its first periods. ``copied`` should be a stored
+    table, so that what was counted is what moves.
+    """
+    wanted = period_row_counts(source).select(F.col("work_date").alias("_day"), F.col("rows").alias("expected"))
+    both = period_row_counts(copied).join(wanted, F.col("work_date").eqNullSafe(F.col("_day")), "full")
+    wrong = both.filter(~F.col("rows").eqNullSafe(F.col("expected")))
+    found = wrong.select(F.coalesce("work_date", "_day").alias("day"), "rows", "expected").orderBy("day").limit(10).collect()
+    for r in found:
+        log.error("transfer stopped: %s rows of %s copied, %s expected", r["rows"] or 0, r["day"], r["expected"] or 0)
+    return copied.limit(0) if found else copied
 
 
 def close_month(history: DataFrame, open_day: dt.date, outgoing_day: dt.date | None) -> DataFrame:
@@ -63,6 +81,13 @@ def close_month(history: DataFrame, open_day: dt.date, outgoing_day: dt.date | N
     return tiered.filter(F.col("tier") == "year").select(*schemas.ATTENDANCE_COLUMNS)
 
 
+def closing_rows(history: DataFrame, outgoing_day: dt.date | None) -> DataFrame:
+    """The source of a month close: rows dated before the outgoing day's month."""
+    if outgoing_day is None:
+        return history.limit(0)
+    return history.filter(F.col("work_date") < F.lit(outgoing_day.replace(day=1)))
+
+
 def snapshot_daily(history: DataFrame, open_day: dt.date) -> DataFrame:
     """Every closed day as the daily derivation left it."""
     return history.filter(F.col("work_date") < F.lit(open_day)).select(*schemas.ATTENDANCE_COLUMNS)

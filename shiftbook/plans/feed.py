@@ -14,9 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook.operators import history as hist
 from shiftbook.operators import punches as punch_ops
-from shiftbook.operators import timeline
-from shiftbook.plans import attendance
+from shiftbook.operators import tiers, timeline
+from shiftbook.plans import attendance, inbox_job
 from shiftbook.plans.attendance import Lookups
 from shiftbook.session import materialize, new_run_folder
 from shiftbook.sources import inbox, punch_lines, roster_lines
@@ -128,7 +129,7 @@ class FeedRun:
     @cached_property
     def classified_punches(self) -> DataFrame:
         """Live punches with is_late and their year and month."""
-        return timeline.late_punches(self.live_punches, self.timeline)
+        return self._stage(timeline.late_punches(self.live_punches, self.timeline), "classified_punches")
 
     @cached_property
     def on_time_punches(self) -> DataFrame:
@@ -159,12 +160,25 @@ class FeedRun:
     @cached_property
     def history(self) -> DataFrame:
         """Daily derivation from on-time punches only: the closed days before repair."""
-        return attendance.daily_attendance(self.roster, self.on_time_punches, self.refs)
+        return self._stage(attendance.daily_attendance(self.roster, self.on_time_punches, self.refs), "history")
 
     @cached_property
     def rolled_history(self) -> DataFrame:
         """Daily derivation of gated roster days from on-time punches: what the tiers hold."""
-        return attendance.daily_attendance(self.passed_roster, self.on_time_punches, self.refs)
+        return self._stage(attendance.daily_attendance(self.passed_roster, self.on_time_punches, self.refs), "rolled_history")
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        """The rolled history in its tiers, before repair."""
+        return tiers.assign_tiers(self.rolled_history, self.period["open_day"], self.period["outgoing_day"])
+
+    @cached_property
+    def repaired(self) -> DataFrame:
+        """Daily, month and year rows as the whole job stores them, with what a repair may have changed as ``old_<column>``."""
+        before = self.tiers.filter(F.col("tier") != "snapshot").withColumns({f"old_{c}": F.col(c) for c in hist.REPAIRED_COLUMNS})
+        morning = F.coalesce("late_morning_out", "archive_morning_out")
+        fixed = inbox_job.repair_tiers(before, self.late, self.on_time_punches, self.timeline, {"next_morning_out": morning})
+        return self._stage(fixed, "repaired")
 
     # Lookups.
     @cached_property

@@ -8,8 +8,8 @@ One run (an *attempt*):
 3. rebuild the tiers from every committed staged line plus this attempt's:
    merge punches (first file wins), split late from on-time punches by the
    arrival timeline, derive each gated roster day from on-time punches, tier
-   the days by the open period, and repair daily and month rows from the
-   late punches that reached them while they were open;
+   the days by the open period, and repair stored rows from on-time punches
+   and from the late ones that reached them while they were open;
 4. write the tiers, the gate report and the listing;
 5. append the ledger rows last, which commits the attempt.
 
@@ -88,11 +88,16 @@ def build_tiers(staged_punches: DataFrame, roster: DataFrame, refs: Lookups, las
     history = attendance.daily_attendance(timeline.passed_rosters(roster, gate), on_time, refs)
     period = timeline.open_period(gate, as_of).first()
     tiered = tiers.assign_tiers(history, period["open_day"], period["outgoing_day"])
-    open_rows = tiered.filter(F.col("tier") != "snapshot")
-    snapshots = tiered.filter(F.col("tier") == "snapshot")
+    return repair_tiers(tiered, late, on_time, line), gate
+
+
+def repair_tiers(
+    tiered: DataFrame, late: DataFrame, on_time: DataFrame, line: DataFrame, extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """Tiers with every row but the snapshots repaired once from all punches that may bear on it."""
     late_state, allowed = eligible_late(late, line)
-    repaired = hist.repair(open_rows, late_state, on_time, late_filter=allowed, only_touched=True)
-    return repaired.unionByName(snapshots), gate
+    stored = F.col("tier") != "snapshot"
+    return hist.repair(tiered, late_state, on_time, late_filter=allowed, may_change=stored, extra=extra)
 
 
 def number_arrivals(store: Store, listing: DataFrame) -> DataFrame:

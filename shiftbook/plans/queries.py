@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.operators import delegations as deleg
 from shiftbook.operators import history as hist
-from shiftbook.operators import lookups, punches, tiers
-from shiftbook.plans import attendance
+from shiftbook.operators import lookups, punches, reports, tiers
+from shiftbook.plans import attendance, inbox_job
 from shiftbook.plans.feed import FeedRun
+from shiftbook.session import materialize, new_run_folder
 from shiftbook.sources import ledger as ledger_src
 from shiftbook.sources import punch_lines, roster_lines
 
@@ -312,16 +313,16 @@ def _roll(run: FeedRun) -> tuple[DataFrame, dict]:
 
 def roll_day(spark: SparkSession, folder: str) -> DataFrame:
     """History in daily, month, year and snapshot tiers."""
-    run = _run(spark, folder)
-    history, period = _roll(run)
-    return tiers.assign_tiers(history, period["open_day"], period["outgoing_day"])
+    return _run(spark, folder).tiers
 
 
 def close_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows moved to the year table."""
+    """Rows moved to the year table; none if a count differs from that of the months they leave."""
     run = _run(spark, folder)
     history, period = _roll(run)
-    return tiers.close_month(history, period["open_day"], period["outgoing_day"])
+    closed = tiers.close_month(history, period["open_day"], period["outgoing_day"])
+    moved = materialize(closed, new_run_folder(spark, "close-month"), "moved")
+    return tiers.checked_transfer(tiers.closing_rows(history, period["outgoing_day"]), moved)
 
 
 def snapshot_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +362,7 @@ def replace_day(spark: SparkSession, folder: str) -> DataFrame:
     """The month table with the outgoing day replaced."""
     run = _run(spark, folder)
     history, period = _roll(run)
-    tiered = tiers.assign_tiers(history, period["open_day"], period["outgoing_day"])
+    tiered = run.tiers
     daily = history.filter(F.col("work_date") == F.lit(period["outgoing_day"]).cast("date"))
     return tiers.replace_day(_tier(tiered, "month"), daily, period["outgoing_day"])
 
@@ -391,14 +392,40 @@ def punch_housekeeping(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbox_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job into a fresh store under the shared work folder and return its tiers."""
-    from shiftbook.plans import inbox_job
-    from shiftbook.session import new_run_folder
-
     store_root = new_run_folder(spark, "inbox-batch")
     inbox_job.run_inbox_batch(spark, FeedRun(spark, folder).inputs, store_root)
     return inbox_job.stored_tiers(spark, store_root)
 
 
+# Reports on the stored attendance: daily, month and year rows with their repairs.
+
+
+def tier_history_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's closed months: days present, absent by reason, off and unexplained."""
+    return reports.months_by_employee(_run(spark, folder).repaired.filter(F.col("tier") == "year"))
+
+
+def staffing_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees present, absent, off and unexplained per day, area and shift."""
+    return reports.staffing(_run(spark, folder).repaired)
+
+
+def absence_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous absences per employee and reason, across days off and month ends."""
+    return reports.absence_spells(_run(spark, folder).repaired)
+
+
+def repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a repair changed, and the punch behind it."""
+    run = _run(spark, folder)
+    return reports.repair_audit(run.repaired, run.classified_punches)
+
+
+def time_on_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, minutes on site and unpaired punches per employee and day, night shifts included."""
+    return reports.time_on_site(_run(spark, folder).staged_punches)
+
+
 # Per-file load reports.
 
 

@@ -336,3 +336,51 @@ def repair(rows, late, archive):
             r.update(clock_out=max(l_out[k]), absence_code="700", presence="O")
         out.append(r)
     return out
+
+
+def roll(m):
+    punches = m.classified()
+    on_time = [p for p in punches if not p["is_late"]]
+    late = [p for p in punches if p["is_late"]]
+    passed = [r for r in m.roster if r["path"] in m.ok_paths]
+    history = derive(m, passed, on_time)
+    days = sorted({g["period"] for g in m.gate if g["ok"]})
+    o = days[-1]
+    p = days[-2] if len(days) > 1 else None
+    tiered = []
+    for r in history:
+        d = r["work_date"]
+        if d == o:
+            tiered.append(dict(r, tier="daily"))
+        elif d < o:
+            same = p is not None and (d.year, d.month) == (p.year, p.month)
+            tiered.append(dict(r, tier="month" if same else "year"))
+            tiered.append(dict(r, tier="snapshot"))
+    return tiered, late, on_time
+
+
+def stored(m):
+    """The tiers after repair, each row with its values before as ``old``."""
+    tiered, late, on_time = roll(m)
+    by_person = defaultdict(list)
+    for p in late:
+        by_person[p["employee_id"]].append(p)
+    own = defaultdict(list)
+    for p in on_time:
+        own[p["employee_id"]].append(p)
+    out = []
+    for r in tiered:
+        if r["tier"] == "snapshot":
+            out.append(dict(r, old=r))
+            continue
+        day, nxt = r["work_date"], r["work_date"] + dt.timedelta(days=1)
+        bearing = []
+        for p in by_person[r["employee_id"]]:
+            if not (p["work_date"] == day or (p["work_date"] == nxt and p["direction"] == 1 and p["clock"] < "10:00")):
+                continue
+            o, prev = m.state_before(p["file_seq"])
+            month = prev or o
+            if day == o or (day.year, day.month) == (month.year, month.month):
+                bearing.append(p)
+        out.append(dict(repair([r], bearing, own[r["employee_id"]])[0], old=r))
+    return out

@@ -48,12 +48,12 @@ def test_stop_before_ledger_then_restart_gives_same_store(spark, small, first_ru
     assert_same(rows_of(inbox_job.stored_tiers(spark, root)), tiers)
 
 
-def test_snapshots_and_year_equal_the_roll(spark, small, first_run):
+def test_snapshots_equal_the_roll(spark, small, first_run):
     root, _, _ = first_run
     stored = inbox_job.stored_tiers(spark, root)
     rolled = q.roll_day(spark, small)
-    for tier in ("snapshot", "daily"):
-        assert_same(rows_of(stored.filter(F.col("tier") == tier)), rows_of(rolled.filter(F.col("tier") == tier)))
+    frozen = F.col("tier") == "snapshot"
+    assert_same(rows_of(stored.filter(frozen)), rows_of(rolled.filter(frozen)))
     assert stored.count() == rolled.count()
 
 

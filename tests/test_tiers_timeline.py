@@ -99,3 +99,10 @@ def test_housekeeping_keeps_every_punch_once(spark):
     again = tiers.archive_punches(archive, live, D(2024, 2, 1))
     assert again.count() == archive.count() == 2
     assert tiers.replace_snapshot(archive, archive.limit(0)).count() == 2
+
+
+def test_transfer_moves_nothing_on_a_count_mismatch(spark):
+    source = _rows(spark, [D(2024, 1, 30), D(2024, 1, 30), D(2024, 1, 31)])
+    assert tiers.checked_transfer(source, source).count() == 3
+    assert tiers.checked_transfer(source, source.distinct()).count() == 0
+    assert tiers.checked_transfer(source, source.limit(0)).count() == 0
