@@ -23,13 +23,26 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # Where cutting at every space would split one run of white space. Python's \s also holds
 # U+001C to U+001F, which the pattern above takes for other characters; such texts take the slow way.
 INNER_RUN = re.compile(r"\s (?!\S)|[\x1c-\x1f]")
-# Most pieces are plain words, which are one pre-token.
-PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
+# Most pieces are a plain word, with or without punctuation after it: one pre-token each.
+PLAIN_WORD = re.compile(r"( ?[A-Za-z]+)([,.;:!?]*)")
 
 
 def pre_tokens_of(piece: str) -> list[str]:
     """The pre-tokens of a piece of text."""
-    return [piece] if PLAIN_WORD.fullmatch(piece) else PRE_TOKEN.findall(piece)
+    plain = PLAIN_WORD.fullmatch(piece)
+    if plain is None:
+        return PRE_TOKEN.findall(piece)
+    word, after = plain.groups()
+    return [word, after] if after else [word]
+
+
+def has_inner_run(text: str) -> bool:
+    """Whether cutting the text at every space would split a run of white space."""
+    # In ASCII text with spaces and line feeds only, three plain searches can rule it out.
+    if text.isascii() and not any(c in text for c in "\t\r\v\f\x1c\x1d\x1e\x1f"):
+        if "  " not in text and " \n" not in text and not text.endswith(" "):
+            return False
+    return INNER_RUN.search(text) is not None
 
 
 def byte_letters() -> dict[str, int]:
@@ -101,7 +114,7 @@ class Splitter:
         return found
 
     def _plain_text(self, text: str) -> list:
-        if INNER_RUN.search(text):
+        if has_inner_run(text):
             return [self.plain[piece] for piece in PRE_TOKEN.findall(text)]
         first, *rest = text.split(" ")
         found = [self.plain[first]] if first else []
