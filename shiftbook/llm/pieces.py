@@ -23,8 +23,10 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 # Where cutting at every space would split one run of white space. Python's \s also holds
 # U+001C to U+001F, which the pattern above takes for other characters; such texts take the slow way.
 INNER_RUN = re.compile(r"\s (?!\S)|[\x1c-\x1f]")
-# Most pieces are a plain word, with or without punctuation after it: one pre-token each.
-PLAIN_WORD = re.compile(r"( ?[A-Za-z]+)([,.;:!?]*)")
+# White space other than spaces and line feeds.
+RARE_SPACE = re.compile(r"[^\S \n]")
+# Most pieces are a plain word in Latin letters, with or without punctuation after it: one pre-token each.
+PLAIN_WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([,.;:!?]*)")
 
 
 def pre_tokens_of(piece: str) -> list[str]:
@@ -38,10 +40,9 @@ def pre_tokens_of(piece: str) -> list[str]:
 
 def has_inner_run(text: str) -> bool:
     """Whether cutting the text at every space would split a run of white space."""
-    # In ASCII text with spaces and line feeds only, three plain searches can rule it out.
-    if text.isascii() and not any(c in text for c in "\t\r\v\f\x1c\x1d\x1e\x1f"):
-        if "  " not in text and " \n" not in text and not text.endswith(" "):
-            return False
+    # Where spaces and line feeds are the only white space, three plain searches can rule it out.
+    if "  " not in text and " \n" not in text and not text.endswith(" ") and not RARE_SPACE.search(text):
+        return False
     return INNER_RUN.search(text) is not None
 
 
@@ -92,18 +93,26 @@ class PieceCache(dict):
 class Splitter:
     """Cuts texts into special tokens and pieces, and looks the pieces up in a cache.
 
-    ``compute`` gives the value of one pre-tokenized piece of text; ``special``
-    maps special strings, which the tokenizer finds in a text before anything
-    else, to their values.
+    ``compute`` gives the value of a piece of text, which is the sum (``+``)
+    of its pre-tokens' values; ``special`` maps special strings, which the
+    tokenizer finds in a text before anything else, to their values.
     """
 
     def __init__(self, compute: Callable[[str], object], special: dict[str, object], limit: int = 250_000):
-        self.spaced = PieceCache(lambda piece: compute(" " + piece), limit)
-        self.plain = PieceCache(compute, limit // 10)
+        self.compute = compute
+        self.spaced = PieceCache(self._after_space, limit)
+        self.plain = PieceCache(compute, limit // 5)
         self.special = special
         names = sorted(special, key=len, reverse=True)
         self.find_special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
+    def _after_space(self, piece: str):
+        """The value of ``" " + piece``; words on two lines are looked up one by one, as they often are known."""
+        line, line_feed, rest = piece.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self.spaced[line] + self.plain[line_feed] + self.plain[rest]
+        return self.compute(" " + piece)
+
     def values(self, text: str) -> list:
         """The values of the text's pieces in order; concatenated (or added up), they are the text's."""
         if self.find_special is None or not self.find_special.search(text):
