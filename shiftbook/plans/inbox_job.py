@@ -162,7 +162,8 @@ def run_inbox_batch(
     return RunReport(attempt, count, failed)
 
 
-def _staged(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
+def staged_rows(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The valid punch and roster rows that ``attempts`` staged."""
     punches_staged = store.lines(attempts, "punch")
     roster_staged = store.lines(attempts, "roster")
     return (
@@ -173,7 +174,7 @@ def _staged(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
 
 def _write_tiers(spark: SparkSession, store: Store, inputs: Inputs, attempts: list[str], attempt: str) -> None:
     with _phase("plan tiers"):
-        punches_staged, roster_staged = _staged(store, attempts)
+        punches_staged, roster_staged = staged_rows(store, attempts)
         last_seq = timeline.last_file_seq(store.manifest(attempts))
         refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
         stored, _ = build_tiers(punches_staged, roster_staged, refs, last_seq)
