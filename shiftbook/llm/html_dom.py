@@ -6,13 +6,17 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|textarea|select|button|iframe|svg|object"
+#: Elements that hold plain characters up to their end tag, none of them text of the page.
+RAW = "script|style|title|textarea"
+#: Other elements whose content is never text of the page.
+HIDDEN = frozenset("noscript template select button iframe svg object".split())
+#: A slash ends a self-closed tag after its name, white space or a quote; elsewhere it belongs to an unquoted value.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>(?:.*?</\1\s*>|.*\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])(?:(?:[^>]*[\s\"'])?/>|[^>]*>(?:.*?</\1\s*>|.*\Z))"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\Z|^[^=]*/\Z")
 NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME = re.compile(r"[a-z]+")
 #: Elements that flow inside a line of text; all others end the text before them.
@@ -43,6 +47,42 @@ class Node:
     fields: int = 0
 
 
+def hidden_parts(tags: list[re.Match], end: int) -> dict[int, int]:
+    """Where the page goes on after each hidden element, by the number of the tag that opens it.
+
+    An element without an end tag of its own in the container around it hides
+    only what comes before the next block.
+    """
+    names = [m[3].lower() if m[3] else "" for m in tags]
+    goes_on: dict[int, int] = {}
+    open_at: list[int] = []
+    unclosed: list[int] = []
+    for i, (m, tag) in enumerate(zip(tags, names)):
+        if tag not in HIDDEN and tag not in HOLDS:
+            continue
+        if not m[2]:
+            if tag in HIDDEN and SELF_CLOSED.search(m[4]):
+                goes_on[i] = m.end()
+            else:
+                open_at.append(i)
+            continue
+        for k in range(len(open_at) - 1, -1, -1):
+            if names[open_at[k]] == tag:
+                unclosed += open_at[k + 1 :]
+                if tag in HIDDEN:
+                    goes_on[open_at[k]] = m.end()
+                del open_at[k:]
+                break
+    block = end
+    waiting = {i for i in unclosed + open_at if names[i] in HIDDEN}
+    for i in range(len(tags) - 1, -1, -1) if waiting else ():
+        if i in waiting:
+            goes_on[i] = block
+        elif names[i] and names[i] not in INLINE and names[i] not in HIDDEN and names[i] not in ("option", "optgroup"):
+            block = tags[i].start()
+    return goes_on
+
+
 def read(html: str | None) -> list[Node]:
     """Block elements in page order, after a root that holds all; a parent always comes before its children."""
     nodes = [Node("root", -1, 0)]
@@ -71,12 +111,16 @@ def read(html: str | None) -> list[Node]:
             nodes[open_at[-1]].linked += len(text.split())
 
     at, html = 0, html or ""
-    for m in TOKEN.finditer(html):
+    tags = list(TOKEN.finditer(html))
+    goes_on = hidden_parts(tags, len(html))
+    for i, m in enumerate(tags):
+        if m.start() < at:  # inside a hidden element
+            continue
         if m.start() > at:
             add(html[at : m.start()])
-        at = m.end()
+        at = goes_on.get(i, m.end())
         tag = m[3].lower() if m[3] else None
-        if tag is None:
+        if tag is None or tag in HIDDEN:
             continue
         if tag in INLINE:
             if tag == "a":
