@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.llm.frequent import sample_texts
+from shiftbook.llm.frequent import sample_by_group
 from shiftbook.llm.pieces import PieceCache
 from shiftbook.session import materialize, new_run_folder
 
@@ -50,8 +50,9 @@ class TextModel:
 
     def scorer(self):
         """A function of text to its log-likelihood under each language, with a cache of words."""
-        known = PieceCache(lambda w: tuple((WEIGHT * self.logs[grams(w)].sum(0)).tolist()), limit=200_000)
         size = len(self.languages)
+        # The more languages, the fewer words, so the cache stays as large.
+        known = PieceCache(lambda w: tuple((WEIGHT * self.logs[grams(w)].sum(0)).tolist()), limit=min(200_000, 2_000_000 // size))
 
         def score(text: str | None) -> np.ndarray:
             found = [known[w] for w in words_of(text)]
@@ -63,21 +64,39 @@ class TextModel:
 def train_text_model(
     texts: DataFrame, language: str = "lang", text: str = "text", per_language: int = 400, max_chars: int = 30_000
 ) -> TextModel:
-    """Learn from at most ``per_language`` texts of each language, of up to ``max_chars`` characters, fixed by a hash."""
+    """Learn every labelled language from at most ``per_language`` of its texts, of up to ``max_chars`` characters, fixed by a hash.
+
+    The n-grams of a language are counted in one task, which reads its sample
+    only. The model holds 256 KB a language.
+    """
     labelled = texts.filter(F.col(language).isNotNull() & F.length(text).between(1, max_chars)).select(
         F.lower(F.col(language)).alias("l"), F.col(text).alias("t")
     )
-    languages = [r["l"] for r in labelled.groupBy("l").count().orderBy(F.desc("count"), "l").limit(200).collect()]
-    counts = np.full((BUCKETS, len(languages) + 1), 0.5)
-    for i, name in enumerate(languages):
-        words: Counter[str] = Counter()
-        for found_text in sample_texts(labelled.filter(F.col("l") == name), "t", per_language):
-            words.update(words_of(found_text))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        words = Counter(w for t in group["t"] for w in words_of(t))
         found = [grams(w) for w in words]
         times = np.repeat(list(words.values()), [len(g) for g in found])
-        counts[:, i] += np.bincount(np.concatenate(found), times, BUCKETS) if found else 0
-    counts[:, -1] = 1.0
-    return TextModel([*languages, UNKNOWN], np.log(counts / counts.sum(0)))
+        counts = np.bincount(np.concatenate(found), times, BUCKETS) if found else np.zeros(BUCKETS)
+        return pd.DataFrame({"l": group["l"].iloc[:1], "rows": group["rows"].iloc[:1], "counts": [counts.astype("int32").tobytes()]})
+
+    sample = sample_by_group(labelled, "l", "t", per_language)
+    learnt = sample.groupBy("l").applyInPandas(count, "l string, rows long, counts binary").collect()
+    learnt.sort(key=lambda r: (-r["rows"], r["l"]))
+    counts = np.ones((BUCKETS, len(learnt) + 1))
+    for i, row in enumerate(learnt):
+        counts[:, i] = np.frombuffer(row["counts"], dtype="int32") + 0.5
+    return TextModel([*(r["l"] for r in learnt), UNKNOWN], np.log(counts / counts.sum(0)))
+
+
+def per_language(languages: pd.Series, times: pd.Series, size: int) -> np.ndarray:
+    """A row of ``size`` counts for each pair of lists: numbers of languages, and how often each was found."""
+    counts = np.zeros((len(languages), size))
+    there = np.flatnonzero(languages.notna())
+    if len(there):
+        rows = np.repeat(there, [len(languages.iloc[i]) for i in there])
+        counts[rows, np.concatenate(languages.iloc[there].tolist())] = np.concatenate(times.iloc[there].tolist())
+    return counts
 
 
 def detect(
@@ -98,7 +117,6 @@ def detect(
     common to all rows wins, at the confidence of its share.
     """
     folder, names = new_run_folder(rows.sparkSession, "language"), model.languages
-    numbers = range(len(names))
 
     @F.pandas_udf("array<double>")
     def likelihood(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -111,38 +129,48 @@ def detect(
     judged = rows.select(F.struct(*keep).alias("row"), evidence.alias("e"), likelihood(text).alias("text_logs"))
     judged = materialize(judged.withColumn("text_best", best(F.col("text_logs"))), folder, "judged")
 
-    shares = [F.count_if(F.col("text_best") == i).cast("double") for i in numbers]
     spoken = judged.filter(F.exists("text_logs", lambda x: x != 0))
-    total = spoken.agg(F.array(*shares)).first()[0]
-    everywhere = (np.array(total) + 1) / (sum(total) + len(names))
-
-    def counted(name: str) -> DataFrame:
-        return spoken.filter(F.col(f"e.{name}").isNotNull()).groupBy(F.col(f"e.{name}").alias(f"k_{name}")).agg(
-            F.array(*shares).alias(f"n_{name}")
-        )
+    total = np.zeros(len(names))
+    for row in spoken.groupBy("text_best").count().collect():
+        total[row["text_best"]] = row["count"]
+    everywhere = (total + 1) / (total.sum() + len(names))
 
+    signs = ("declared", "suffix", "host", "domain")
     fused = judged
-    for name in ("declared", "suffix", "host", "domain"):
-        fused = fused.join(counted(name), F.col(f"e.{name}") == F.col(f"k_{name}"), "left")
-    nothing = F.array(*[F.lit(0.0)] * len(names))
-    held = {name: F.coalesce(F.col(f"n_{name}"), nothing) for name in ("declared", "suffix", "host", "domain")}
-    size = lambda a: F.aggregate(a, F.lit(0.0), lambda x, y: x + y)
-    scores = []
-    for i in numbers:
-        chance = float(everywhere[i])
-        on_domain = (held["domain"][i] + BORROWED * chance) / (size(held["domain"]) + BORROWED)
-        on_host = (held["host"][i] + BORROWED * on_domain) / (size(held["host"]) + BORROWED)
-        score = F.col("text_logs")[i] + F.log(on_host)
-        for name in ("declared", "suffix"):  # chance of the sign under the language, up to what all languages share
-            score += F.log((held[name][i] + chance) / ((size(held[name]) + 1) * chance))
-        scores.append(score)
-    fused = fused.withColumn("scores", F.array(*scores)).withColumn("best", best(F.col("scores")))
-    top = F.array_max("scores")
-    words = F.array(*[F.lit(n) for n in names])
+    for name in signs:
+        counted = spoken.filter(F.col(f"e.{name}").isNotNull()).groupBy(F.col(f"e.{name}").alias(f"k_{name}"), "text_best").count()
+        pairs = counted.groupBy(f"k_{name}").agg(F.collect_list(F.struct("text_best", "count")).alias("n"))
+        pairs = pairs.select(f"k_{name}", F.col("n.text_best").alias(f"l_{name}"), F.col("n.count").alias(f"n_{name}"))
+        fused = fused.join(pairs, F.col(f"e.{name}") == F.col(f"k_{name}"), "left")
+
+    def fuse_some(logs: pd.Series, *lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        declared, suffix, host, domain = (per_language(*lists[i : i + 2], len(names)) for i in range(0, 8, 2))
+        size = lambda counts: counts.sum(1, keepdims=True)
+        on_domain = (domain + BORROWED * everywhere) / (size(domain) + BORROWED)
+        on_host = (host + BORROWED * on_domain) / (size(host) + BORROWED)
+        scores = np.stack(logs.tolist()) + np.log(on_host)
+        for held in (declared, suffix):  # chance of the sign under the language, up to what all languages share
+            scores += np.log((held + everywhere) / ((size(held) + 1) * everywhere))
+        return scores.argmax(1), 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+
+    def fuse(logs: pd.Series, *lists: pd.Series) -> pd.DataFrame:
+        step = 1 + 1_000_000 // len(names)
+        parts = [fuse_some(*(x.iloc[at : at + step] for x in (logs, *lists))) for at in range(0, len(logs), step)]
+        best, confidence = (np.concatenate(side) for side in zip(*parts)) if parts else ([], [])
+        return pd.DataFrame({"best": np.array(best, dtype="int32"), "confidence": np.array(confidence, dtype="float64")})
+
+    @F.pandas_udf("best int, confidence double")
+    def fusion(
+        logs: pd.Series, l1: pd.Series, n1: pd.Series, l2: pd.Series, n2: pd.Series, l3: pd.Series, n3: pd.Series, l4: pd.Series, n4: pd.Series
+    ) -> pd.DataFrame:
+        return fuse(logs, l1, n1, l2, n2, l3, n3, l4, n4)
+
+    fused = fused.withColumn("fused", fusion("text_logs", *(f"{side}_{name}" for name in signs for side in "ln")))
+    words = F.lit(names)
     return fused.select(
         "row.*",
-        words[F.col("best")].alias("language"),
-        (1 / F.aggregate("scores", F.lit(0.0), lambda x, y: x + F.exp(y - top))).alias("confidence"),
+        words[F.col("fused.best")].alias("language"),
+        F.col("fused.confidence").alias("confidence"),
         F.when(F.exists("text_logs", lambda x: x != 0), words[F.col("text_best")]).alias("text_language"),
     )
 
