@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import bpe, decontaminate, html_text, language, language_model, neighbours, simhash, token_counts, token_store, toxicity
+from shiftbook.llm import bpe, decontaminate, html_text, jaccard_join, language, language_model, neighbours, simhash, token_counts, token_store, toxicity
 from shiftbook.llm.pieces import tokenizer_json
 from shiftbook.session import new_run_folder
 
@@ -71,3 +71,8 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     texts = html_text.main_text(pages.select("page_id", "url", "html"), html_text.fit(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles of every document and the group of similar documents it belongs to."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"))
