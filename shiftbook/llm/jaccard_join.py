@@ -148,9 +148,31 @@ def _meetings(index: DataFrame) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of the ids under an equal token."""
+    """Pairs (a, b), a < b, of the ids under an equal token, once for each such token."""
     both = left.select("token", F.col("id").alias("x")).join(right.select("token", F.col("id").alias("y")), "token")
-    return both.filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return both.filter("x < y").select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+
+def _spare(n: Column) -> Column:
+    """``spare`` of a column."""
+    return 1 + F.floor((n - F.ceil(LEAST_PERCENT * n / 100)) / 4)
+
+
+def _rare_pairs(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs with a common rare token whose prefixes can have enough in common.
+
+    Of the prefix that ends first, all but the tokens that may be missing are
+    in the other one. Common rare tokens are counted, and no more frequent
+    ones can be common than the set with fewer of them holds.
+    """
+    rare = F.col("held") <= RARE
+    counted = _pairs(met.filter(rare), met.filter(rare)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    frequent = met.filter(~rare).groupBy("id").agg(F.count(F.lit(1)).alias("frequent"))
+    known = classes.select("id", "n").join(frequent, "id", "left").na.fill(0, ["frequent"])
+    for side in "ab":
+        counted = counted.join(known.withColumnsRenamed({c: f"{c}_{side}" for c in ("n", "frequent")}).withColumnRenamed("id", side), side)
+    enough = F.col("common") + F.least("frequent_a", "frequent_b") >= F.least(_spare(F.col("n_a")), _spare(F.col("n_b")))
+    return counted.filter(enough & _sizes_fit("n_a", "n_b")).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,11 +215,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     met = materialize(_meetings(classes), folder, "tokens")
     rare = F.col("held") <= RARE
-    pairs = _fitting(_pairs(met.filter(rare), met.filter(rare)), classes)
-    pairs = materialize(pairs, folder, "rare_pairs")
+    pairs = materialize(_rare_pairs(met, classes), folder, "rare_pairs")
     # A set goes on if it holds as many frequent tokens as its smallest possible partner must share.
-    smallest = F.ceil(LEAST_PERCENT * F.col("n") / 100)
-    needed = 1 + F.floor((smallest - F.ceil(LEAST_PERCENT * smallest / 100)) / 4)
+    needed = _spare(F.ceil(LEAST_PERCENT * F.col("n") / 100))
     crowded = met.filter(~rare).groupBy("id").agg(F.count(F.lit(1)).alias("frequent")).join(classes.select("id", "n"), "id")
     crowded = materialize(crowded.filter(F.col("frequent") >= needed).select("id"), folder, "crowded")
 
@@ -209,7 +229,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     large = met.filter(~rare)
     place = F.row_number().over(Window.partitionBy("token").orderBy("id"))
     pivots = large.withColumn("_place", place).filter(F.col("_place") <= PIVOTS)
-    close = _pairs(met.filter(rare), met.filter(rare)).unionByName(_pairs(large, pivots))
+    close = _pairs(met.filter(rare), met.filter(rare)).unionByName(_pairs(pivots, large))
     links = materialize(_linked(pairs.unionByName(close).distinct(), sets), folder, "links")
 
     # Large groups in which some are still apart: only those pairs remain.
