@@ -14,7 +14,8 @@ first tokens of both, their prefixes, have some in common:
 
 Every candidate pair is verified on the whole sets. Keys that very many sets
 share (groups of near copies) don't emit all their pairs: everything is
-compared with a few members first, and only what is still apart in pairs.
+compared with a few members first. What is still apart then meets the rest of
+its group in blocks.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ PIVOTS = 6
 # Sets below the first size have too few combinations; up to the second, single tokens find their partners.
 SMALL_SET, SMALL_PARTNER = 8, 10
 CACHED_WORDS = 400_000
+# Sets of a large group that are compared at a time, and tokens that are looked at together.
+BLOCK_SETS, TOKEN_SLAB = 400, 4_096
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 2**64) for i in range(1, SHINGLE_WORDS + 1)], dtype=np.uint64)
 
@@ -188,11 +191,61 @@ def _sizes_fit(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= LEAST_PERCENT * F.greatest(a, b)
 
 
-def _fitting(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose sets have sizes that can be linked."""
-    a = classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"))
-    b = classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"))
-    return pairs.join(a, "a").join(b, "b").filter(_sizes_fit("n_a", "n_b")).select("a", "b")
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many tokens every set of ``a`` has in common with every set of ``b``."""
+    rows_a, rows_b = np.concatenate(a), np.concatenate(b)
+    shared = np.intersect1d(rows_a, rows_b)
+    total = np.zeros((len(a), len(b)), np.float32)
+    if not len(shared):
+        return total
+
+    def places(rows: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(shared, rows), len(shared) - 1)
+        held = shared[at] == rows
+        return np.repeat(np.arange(len(sets)), [len(s) for s in sets])[held], at[held]
+
+    (set_a, token_a), (set_b, token_b) = places(rows_a, a), places(rows_b, b)
+    for first in range(0, len(shared), TOKEN_SLAB):
+        sides = []
+        for set_, token, count in ((set_a, token_a, len(a)), (set_b, token_b, len(b))):
+            part = (token >= first) & (token < first + TOKEN_SLAB)
+            side = np.zeros((count, TOKEN_SLAB), np.float32)
+            side[set_[part], token[part] - first] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _links_in_groups(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between sets that share a frequent key (``groups``: id, group) and are still apart.
+
+    In each group the sets outside its largest component meet all sets of the
+    group, block by block, so no task holds a group and no pair becomes a row.
+    """
+    rooted = groups.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    sizes = rooted.groupBy("group", "root").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("group").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    main = main.filter(F.col("all") > F.col("most"))
+    members = rooted.join(main, "group").join(sets, "id")
+    blocks = {"_a": F.ceil((F.col("all") - F.col("most")) / BLOCK_SETS), "_b": F.ceil(F.col("all") / BLOCK_SETS)}
+    own = {side: F.pmod(F.xxhash64("id"), count) for side, count in blocks.items()}
+    every = {side: F.explode(F.sequence(F.lit(0).cast("long"), count - 1)) for side, count in blocks.items()}
+    columns = ["group", "_a", "_b", "id", "root", "n", "tokens"]
+    left = members.filter(F.col("root") != F.col("main")).withColumn("_a", own["_a"]).withColumn("_b", every["_b"]).select(*columns)
+    right = members.withColumn("_b", own["_b"]).withColumn("_a", every["_a"]).select(*[F.col(c).alias(c) for c in columns])
+    right = right.toDF(*[f"{c}_" for c in columns]).toDF(*columns)  # columns of its own, apart from those of left
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if not len(a) or not len(b):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        common = _common(list(a["tokens"]), list(b["tokens"])).astype(np.int64)
+        both = a["n"].to_numpy()[:, None] + b["n"].to_numpy() - common
+        linked = (100 * common >= LEAST_PERCENT * both) & (a["root"].to_numpy()[:, None] != b["root"].to_numpy())
+        x, y = np.nonzero(linked)
+        return pd.DataFrame({"a": a["root"].to_numpy()[x], "b": b["root"].to_numpy()[y]}).drop_duplicates()
+
+    keys = ["group", "_a", "_b"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,14 +285,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     close = _pairs(met.filter(rare), met.filter(rare)).unionByName(_pairs(pivots, large))
     links = materialize(_linked(pairs.unionByName(close).distinct(), sets), folder, "links")
 
-    # Large groups in which some are still apart: only those pairs remain.
+    # Members of one large group all meet its first pivot, so groups are what pivots hold together.
     roots = connected_components(links)
-    rooted = large.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = rooted.groupBy("token").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low <> _high")
-    rooted = materialize(rooted.join(apart.select("token"), "token", "left_semi").select("token", "id", "root"), folder, "apart")
-    other = rooted.select("token", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    left_over = rooted.withColumnRenamed("id", "a").join(other, "token").filter("root < root_b").select("a", "b").distinct()
-    more = materialize(_linked(_fitting(left_over, classes), sets), folder, "more_links")
+    first = large.groupBy("token").agg(F.min("id").alias("b"))
+    groups = connected_components(large.join(first, "token").select(F.col("id").alias("a"), "b").distinct())
+    groups = groups.select(F.col("node").alias("id"), F.col("root").alias("group"))
+    more = materialize(_links_in_groups(groups, roots, sets), folder, "more_links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 

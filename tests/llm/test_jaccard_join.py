@@ -58,6 +58,8 @@ def made_up_texts(rng):
 @pytest.mark.parametrize("rare", [12, 2])
 def test_groups_of_similar_documents(spark, monkeypatch, rare):
     monkeypatch.setattr(jaccard_join, "RARE", rare)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10 * rare)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
     texts = made_up_texts(random.Random(rare))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n string")
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(docs.repartition(3)).collect()}
