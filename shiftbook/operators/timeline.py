@@ -63,8 +63,8 @@ def open_period(gate: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     )
 
 
-def arrival_timeline(gate: DataFrame, last_seq: int) -> DataFrame:
-    """For each file number s in 1..last_seq: the open and outgoing day seen by a file arriving at s.
+def arrival_timeline(gate: DataFrame, last_seq: int, since: int = 1) -> DataFrame:
+    """For each file number s in since..last_seq: the open and outgoing day seen by a file arriving at s.
 
     The state at s comes from passing roster files with file_seq < s. Files
     before the first passing roster get null days.
@@ -91,7 +91,7 @@ def arrival_timeline(gate: DataFrame, last_seq: int) -> DataFrame:
             F.max(F.when(~F.col("_new_max"), F.col("period"))).over(in_group),
         ),
     )
-    lo = F.col("first_seq") + 1
+    lo = F.greatest(F.col("first_seq") + 1, F.lit(since))
     hi = F.coalesce(F.col("_next_seq"), F.lit(last_seq))
     spread = events.filter(lo <= hi).withColumn("file_seq", F.explode(F.sequence(lo, hi)))
     month_of = F.coalesce("outgoing_day", "open_day")

@@ -5,12 +5,10 @@ One run (an *attempt*):
 1. list the inbox, number files in arrival order, skip paths the ledger holds;
 2. parse the new files' lines with fixed layouts and stage them, rejects
    with their reason;
-3. rebuild the tiers from every committed staged line plus this attempt's:
-   merge punches (first file wins), split late from on-time punches by the
-   arrival timeline, derive each gated roster day from on-time punches, tier
-   the days by the open period, and repair stored rows from on-time punches
-   and from the late ones that reached them while they were open;
-4. write the tiers, the gate report and the listing;
+3. add to the stored state what the batch brings: roster rows that pass their
+   gate, the days they open, and punches that no earlier file holds;
+4. derive the days that these can change again, and write those whose rows
+   differ (``shiftbook.plans.changes``), partitioned by tier and work date;
 5. append the ledger rows last, which commits the attempt.
 
 Files are not handled one by one: every file of the run is handled at
@@ -20,19 +18,19 @@ the result does not depend on how files are grouped into runs.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.operators import history as hist
-from shiftbook.operators import punches as punch_ops
-from shiftbook.operators import tiers, timeline
-from shiftbook.plans import attendance
+from shiftbook.operators import timeline
+from shiftbook.plans import changes
 from shiftbook.plans.attendance import Lookups
 from shiftbook.plans.store import Store, new_attempt
 from shiftbook.sources import inbox
@@ -55,6 +53,7 @@ class RunReport:
     attempt: str | None
     new_files: int
     failed_gates: list[str]
+    written_days: list[tuple[str, dt.date]] = field(default_factory=list)  # (tier, day) whose stored rows changed
 
 
 def eligible_late(late: DataFrame, line: DataFrame) -> tuple[DataFrame, Column]:
@@ -77,20 +76,6 @@ def eligible_late(late: DataFrame, line: DataFrame) -> tuple[DataFrame, Column]:
     return with_state, allowed
 
 
-def build_tiers(staged_punches: DataFrame, roster: DataFrame, refs: Lookups, last_seq: int, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """Stored tiers from all staged punches and roster rows; also the gate of each roster file."""
-    live = punch_ops.normalize_clock(punch_ops.merge_new_punches(staged_punches))
-    gate = timeline.reconcile_transfer(roster)
-    line = timeline.arrival_timeline(gate, last_seq)
-    classified = timeline.late_punches(live, line)
-    on_time = classified.filter(~F.col("is_late"))
-    late = classified.filter(F.col("is_late"))
-    history = attendance.daily_attendance(timeline.passed_rosters(roster, gate), on_time, refs)
-    period = timeline.open_period(gate, as_of).first()
-    tiered = tiers.assign_tiers(history, period["open_day"], period["outgoing_day"])
-    return repair_tiers(tiered, late, on_time, line), gate
-
-
 def repair_tiers(
     tiered: DataFrame, late: DataFrame, on_time: DataFrame, line: DataFrame, extra: dict[str, Column] | None = None
 ) -> DataFrame:
@@ -100,16 +85,16 @@ def repair_tiers(
     return hist.repair(tiered, late_state, on_time, late_filter=allowed, may_change=stored, extra=extra)
 
 
-def number_arrivals(store: Store, listing: DataFrame) -> DataFrame:
-    """Number the listing's files that no committed run has numbered, after the highest stored number.
+def number_arrivals(store: Store, listing: DataFrame) -> tuple[DataFrame, int]:
+    """Number the listing's files that no committed run has numbered, after the highest stored number (also returned).
 
     Stored numbers never change, so the first file that held a punch stays
     first when the inbox is emptied or a file with an older time turns up.
     """
-    listed = store.manifest(store.committed_attempts())
+    listed = store.manifest()
     start = timeline.last_file_seq(listed)
     fresh = inbox.file_manifest(listing.join(listed.select("path"), "path", "left_anti"))
-    return fresh.withColumn("file_seq", (F.col("file_seq") + F.lit(start)).cast("int"))
+    return fresh.withColumn("file_seq", (F.col("file_seq") + F.lit(start)).cast("int")), start
 
 
 def run_inbox_batch(
@@ -125,70 +110,53 @@ def run_inbox_batch(
 
     ``manifest`` (files with path, modified_at, size_bytes) and ``feed_lines``
     default to the whole listing of ``inputs``; a file stream passes one
-    micro-batch's files instead. With
-    ``derive`` false only the staged lines, rejects and ledger are written.
+    micro-batch's files instead. With ``derive`` false the tiers are left
+    alone; the next run that derives them starts from all days.
     """
-    store = Store(spark, store_root)
+    attempt = new_attempt()
+    store = Store(spark, store_root, attempt)
     feed_lines = feed_lines if feed_lines is not None else inputs.feed_lines
     with _phase("list"):
-        manifest = number_arrivals(store, manifest if manifest is not None else inputs.feed_files)
+        manifest, start = number_arrivals(store, manifest if manifest is not None else inputs.feed_files)
+        manifest = manifest.cache()
         known = store.ledger().select("path").unionByName(inputs.load_ledger.select("path"))
         fresh = inbox.new_files(manifest, known).cache()
         count = fresh.count()
-    attempt = new_attempt()
     if count == 0:
         fresh.unpersist()
+        manifest.unpersist()
         return RunReport(None, 0, [])
     with _phase("stage"):
         routes = inbox.route_files(fresh, feed_lines).cache()
         store.write_lines(parse_lines(inbox.read_lines(routes, feed_lines)), attempt)
-
-    attempts = store.committed_attempts() + [attempt]
-    store.write_manifest(manifest, attempt)
+        store.write_manifest(manifest, attempt)
+    punches = store.lines("punch", attempt=attempt).select(*schemas.STAGED_PUNCH.fieldNames())
+    roster = store.lines("roster", attempt=attempt).select(*schemas.ROSTER.fieldNames())
+    with _phase("state"):
+        gate = changes.add_to_state(store, attempt, punches, roster, start, timeline.last_file_seq(manifest))
+        failed = _gate_failures(store, gate, attempt)
+    written, lookups = [], None
     if derive:
-        _write_tiers(spark, store, inputs, attempts, attempt)
-    failed = _gate_failures(spark, store, attempts, attempt)
-
+        with _phase("tiers"):
+            refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
+            last, lookups = store.latest_commit(), changes.lookups_print(refs)
+            everything = last is None or not last["has_tiers"] or last["lookups"] != lookups
+            written = changes.write_changed_days(store, attempt, refs, everything)
     with _phase("ledger"):
-        this_attempt_loaded = (
-            store.lines([attempt], "punch").select("path").unionByName(store.lines([attempt], "roster").select("path"))
-        )
+        loaded = punches.select("path").unionByName(roster.select("path"))
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-        ledger = ledger_rows(fresh, feed_lines, this_attempt_loaded, stamp)
+        ledger = ledger_rows(fresh, feed_lines, loaded, stamp)
         store.append_ledger(ledger.withColumn("attempt", F.lit(attempt)))
-    store.commit(attempt, has_tiers=derive)
-    routes.unpersist()
-    fresh.unpersist()
-    return RunReport(attempt, count, failed)
-
-
-def staged_rows(store: Store, attempts: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The valid punch and roster rows that ``attempts`` staged."""
-    punches_staged = store.lines(attempts, "punch")
-    roster_staged = store.lines(attempts, "roster")
-    return (
-        punches_staged.select(*schemas.STAGED_PUNCH.fieldNames()),
-        roster_staged.select(*schemas.ROSTER.fieldNames()),
-    )
-
-
-def _write_tiers(spark: SparkSession, store: Store, inputs: Inputs, attempts: list[str], attempt: str) -> None:
-    with _phase("plan tiers"):
-        punches_staged, roster_staged = staged_rows(store, attempts)
-        last_seq = timeline.last_file_seq(store.manifest(attempts))
-        refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
-        stored, _ = build_tiers(punches_staged, roster_staged, refs, last_seq)
-    with _phase("write tiers"):
-        store.write_attendance(stored, attempt)
+        store.commit(attempt, derive, lookups)
+    for cached in (gate, routes, fresh, manifest):
+        cached.unpersist()
+    return RunReport(attempt, count, failed, written)
 
 
-def _gate_failures(spark: SparkSession, store: Store, attempts: list[str], attempt: str) -> list[str]:
-    """Write the roster files of this attempt that fail their gate, and return their paths."""
-    with _phase("gate report"):
-        roster = store.lines([attempt], "roster")
-        gate = timeline.reconcile_transfer(roster.select(*schemas.ROSTER.fieldNames()))
-        store.write_gate_report(gate.filter(~F.col("ok")), attempt)
-        failed = [r["path"] for r in spark.read.parquet(store.path("reports", "gate", f"attempt={attempt}")).collect()]
+def _gate_failures(store: Store, gate: DataFrame, attempt: str) -> list[str]:
+    """Write the roster files of this attempt that fail their gate, and return the paths of the first thousand."""
+    store.write_gate_report(gate.filter(~F.col("ok")), attempt)
+    failed = [r["path"] for r in gate.filter(~F.col("ok")).orderBy("file_seq").select("path").limit(1000).collect()]
     for path in failed:
         log.warning("roster file %s failed its one-date gate; its day is not rolled", path)
     return failed
