@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.operators import delegations as deleg
 from shiftbook.operators import history as hist
-from shiftbook.operators import lookups, punches, reports, tiers
+from shiftbook.operators import lookups, punches, reports, staff, stays, tiers
 from shiftbook.plans import attendance, inbox_job
 from shiftbook.plans.feed import FeedRun
 from shiftbook.session import materialize, new_run_folder
@@ -426,6 +426,40 @@ def time_on_site(spark: SparkSession, folder: str) -> DataFrame:
     return reports.time_on_site(_run(spark, folder).staged_punches)
 
 
+def site_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """People on each plant's premises, hour by hour."""
+    run = _run(spark, folder)
+    return stays.site_occupancy(stays.stays(run.staged_punches), run.passed_roster)
+
+
+def rest_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Working days that left an employee less than eleven unbroken hours of rest."""
+    return stays.rest_breaches(stays.stays(_run(spark, folder).staged_punches))
+
+
+def staff_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each employee had which name, cost centre, worker type and plant."""
+    return staff.staff_history(_run(spark, folder).passed_roster)
+
+
+def lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster codes that the lookups lack, with the employee-days affected."""
+    run = _run(spark, folder)
+    return staff.lookup_gaps(run.passed_roster, run.refs.area_map, run.refs.absence_codes, run.refs.schedule_codes)
+
+
+def punch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every badge punch."""
+    run = _run(spark, folder)
+    return reports.punch_outcomes(run.staged_punches, run.repaired, run.timeline)
+
+
+def inbox_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that the jobs skip although they changed or failed to load, among all others."""
+    run = _run(spark, folder)
+    return ledger_src.reconcile_inbox(run.manifest, run.inputs.feed_lines, run.ledger)
+
+
 # Per-file load reports.
 
 
