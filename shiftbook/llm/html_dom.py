@@ -10,10 +10,11 @@ from html import unescape
 RAW = "script|style|title|textarea"
 #: Other elements whose content is never text of the page.
 HIDDEN = frozenset("noscript template select button iframe svg object".split())
+#: A quote opens a string only right after an equals sign; elsewhere it is a character like others.
 #: A slash ends a self-closed tag after its name, white space or a quote; elsewhere it belongs to an unquoted value.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])(?:(?:[^>]*[\s\"'])?/>|[^>]*>(?:.*?</\1\s*>|.*\Z))"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\Z|^[^=]*/\Z")
@@ -47,6 +48,19 @@ class Node:
     fields: int = 0
 
 
+def markup(html: str) -> list[re.Match]:
+    """Tags, comments and raw elements in page order, in time that grows with the page's length only.
+
+    After the last ``>`` no tag can end, so only a comment is looked for there.
+    """
+    last = html.rfind(">") + 1
+    found = list(TOKEN.finditer(html, 0, last))
+    if found and found[-1].end() == last:  # it may go on to the end of the page
+        found[-1] = TOKEN.match(html, found[-1].start())
+    comment = html.find("<!--", max(last, found[-1].end() if found else 0))
+    return found + ([TOKEN.match(html, comment)] if comment >= 0 else [])
+
+
 def hidden_parts(tags: list[re.Match], end: int) -> dict[int, int]:
     """Where the page goes on after each hidden element, by the number of the tag that opens it.
 
@@ -111,7 +125,7 @@ def read(html: str | None) -> list[Node]:
             nodes[open_at[-1]].linked += len(text.split())
 
     at, html = 0, html or ""
-    tags = list(TOKEN.finditer(html))
+    tags = markup(html)
     goes_on = hidden_parts(tags, len(html))
     for i, m in enumerate(tags):
         if m.start() < at:  # inside a hidden element
