@@ -60,7 +60,7 @@ def test_first_file_stays_first_when_the_inbox_is_emptied(spark, small, tmp_path
     inbox_job.run_inbox_batch(spark, _feed(spark, small, first), root, derive=False)
     inbox_job.run_inbox_batch(spark, _feed(spark, small, second), root, derive=False)
     store = Store(spark, root)
-    seqs = {r["path"]: r["file_seq"] for r in store.manifest(store.committed_attempts()).collect()}
+    seqs = {r["path"]: r["file_seq"] for r in store.manifest().collect()}
     assert seqs == {"/made-up/a.txt": 1, "/made-up/b.txt": 2}
     commits = store.commits().count()
     inbox_job.run_inbox_batch(spark, _feed(spark, small, first, second), root, derive=False)
