@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder): the documents that the stage before
 kept, and the folder that holds the other tables. All but the last return the
 columns of the documents they got. A document without text has no language
-and leaves at the second stage. Rows that share a doc_id stay or go together.
+and leaves at the second stage. Rows are judged one by one, also those that
+share a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -17,13 +18,22 @@ from shiftbook.llm.queries import table
 from shiftbook.session import materialize, new_run_folder
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``dropped``.
+ROW = "_corpus_row"
 
-    The ids are written first, so Spark knows their size and moves the texts only when there are too many to broadcast.
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, written first: a task that runs again must meet the same numbers."""
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return materialize(rows, new_run_folder(docs.sparkSession, "numbered"), "docs")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` less those whose number is in ``dropped``, and without the numbers.
+
+    The numbers are written first, so Spark knows their size and moves the texts only when there are too many to broadcast.
     """
-    ids = materialize(dropped.select("doc_id").distinct(), new_run_folder(docs.sparkSession, "dropped"), "ids")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    numbers = materialize(dropped.select(ROW), new_run_folder(rows.sparkSession, "dropped"), "numbers")
+    return rows.join(numbers, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,11 +44,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that the labelled documents know; the source stands in for the host."""
-    nothing = F.lit(None).cast("string")
+    rows, nothing = numbered(docs), F.lit(None).cast("string")
     found = language.detect(
-        docs,
+        rows,
         language.train_text_model(docs),
-        ["doc_id"],
+        [ROW],
         text=F.col("text"),
         declared=F.lower("lang"),
         suffix=nothing,
@@ -46,13 +56,14 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) ->
         domain=nothing,
     )
     silent = F.col("text_language").isNull()
-    return without(docs, found.filter(silent | (F.col("language") == language.UNKNOWN)))
+    return without(rows, found.filter(silent | (F.col("language") == language.UNKNOWN)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return without(docs, groups.filter("doc_id <> component_id"))
+    """Keep the first row of each group of near-duplicates."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, ROW)
+    return without(rows, groups.filter(F.col(ROW) != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

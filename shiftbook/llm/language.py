@@ -52,7 +52,7 @@ class TextModel:
         """A function of text to its log-likelihood under each language, with a cache of words."""
         size = len(self.languages)
         # The more languages, the fewer words, so the cache stays as large.
-        known = PieceCache(lambda w: tuple((WEIGHT * self.logs[grams(w)].sum(0)).tolist()), limit=min(200_000, 2_000_000 // size))
+        known = PieceCache(lambda w: tuple((WEIGHT * self.logs[grams(w)].sum(0)).tolist()), limit=min(60_000, 600_000 // size))
 
         def score(text: str | None) -> np.ndarray:
             found = [known[w] for w in words_of(text)]

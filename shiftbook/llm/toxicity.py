@@ -53,7 +53,7 @@ class Model:
 
     def window_scorer(self):
         """A function of text to the log-odds of its worst window, with a cache of word weights."""
-        known = PieceCache(lambda w: float(self.weights[subwords(w)].mean()), limit=250_000)
+        known = PieceCache(lambda w: float(self.weights[subwords(w)].mean()), limit=60_000)
         return lambda text: worst_window(np.array([known[w] for w in words_of(text)]))
 
     def scorer(self):
