@@ -22,8 +22,10 @@ DAY_KEY = ["employee_id", "work_date"]
 REPAIRED_COLUMNS = ["clock_in", "clock_out", "absence_code", "presence"]
 
 
-def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | None = None) -> DataFrame:
-    """Per (employee, day) the clocks the repairs use.
+def repair_clocks(
+    late: DataFrame, archive: DataFrame, late_filter: Column | None = None, apart: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per (employee, day), and value of the columns ``apart``, the clocks the repairs use.
 
     Columns: archive_first_in, late_first_in, late_last_out (same day),
     late_morning_out and archive_morning_out (exits of the next day before
@@ -32,10 +34,10 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
     repair.
     """
     src = (
-        late.select("employee_id", "work_date", "clock", "direction", *[c for c in late.columns if c.startswith("t_")])
+        late.select("employee_id", "work_date", "clock", "direction", *apart, *[c for c in late.columns if c.startswith("t_")])
         .withColumn("_late", F.lit(True))
         .unionByName(
-            archive.select("employee_id", "work_date", "clock", "direction").withColumn("_late", F.lit(False)),
+            archive.select("employee_id", "work_date", "clock", "direction", *apart).withColumn("_late", F.lit(False)),
             allowMissingColumns=True,
         )
     )
@@ -52,7 +54,7 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
     entry, exit_ = F.col("direction") == 0, F.col("direction") == 1
     clock = F.col("clock")
     return (
-        keyed.groupBy("employee_id", "key_date")
+        keyed.groupBy("employee_id", "key_date", *apart)
         .agg(
             F.min(F.when(archive_flag & same & entry, clock)).alias("archive_first_in"),
             F.min(F.when(late_flag & same & entry, clock)).alias("late_first_in"),
@@ -64,10 +66,6 @@ def repair_clocks(late: DataFrame, archive: DataFrame, late_filter: Column | Non
     )
 
 
-def _with_clocks(history: DataFrame, clocks: DataFrame) -> DataFrame:
-    return history.join(clocks, DAY_KEY, "left")
-
-
 def _set_where(df: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
     """Assign ``values`` where ``condition`` holds (and the row may change), evaluating it once."""
     flagged = df.withColumn("_hit", F.coalesce(condition, F.lit(False)) & F.col("_may_change"))
@@ -127,14 +125,15 @@ def repair(
     late_filter: Column | None = None,
     may_change: Column | None = None,
     extra: dict[str, Column] | None = None,
+    apart: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply the repair steps (default: all, entries before exits) to ``history``.
 
     Rows for which ``may_change`` is false are returned as they were.
     ``extra`` adds columns computed from the repaired row and ``repair_clocks``.
+    ``apart`` names columns of all inputs that tell versions of an employee-day apart.
     """
-    clocks = repair_clocks(late, archive, late_filter)
-    df = _with_clocks(history, clocks)
+    df = history.join(repair_clocks(late, archive, late_filter, apart), [*DAY_KEY, *apart], "left")
     df = df.withColumn("_may_change", may_change if may_change is not None else F.lit(True))
     for name in steps or REPAIR_ORDER:
         df = REPAIR_STEPS[name](df)

@@ -32,9 +32,9 @@ def normalize_clock(df: DataFrame, column: str = "clock") -> DataFrame:
     return df.withColumn(column, hhmm(F.col(column)))
 
 
-def day_clocks(punches: DataFrame) -> DataFrame:
-    """Per (employee, date): earliest entry clock and latest exit clock."""
-    return punches.groupBy("employee_id", "work_date").agg(
+def day_clocks(punches: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
+    """Per (employee, date) and value of the columns ``apart``: earliest entry clock and latest exit clock."""
+    return punches.groupBy("employee_id", "work_date", *apart).agg(
         F.min(F.when(F.col("direction") == 0, F.col("clock"))).alias("first_in"),
         F.max(F.when(F.col("direction") == 1, F.col("clock"))).alias("last_out"),
     )
@@ -79,11 +79,13 @@ def attach_clock_out(rows: DataFrame, punches: DataFrame, require_after_in: bool
     )
 
 
-def attach_day_clocks(rows: DataFrame, punches: DataFrame, require_after_in: bool = False) -> DataFrame:
+def attach_day_clocks(
+    rows: DataFrame, punches: DataFrame, require_after_in: bool = False, apart: tuple[str, ...] = ()
+) -> DataFrame:
     """``attach_clock_in`` then ``attach_clock_out`` through one join of the per-day clocks."""
-    clocks = day_clocks(punches)
+    clocks = day_clocks(punches, apart)
     joined = rows.join(clocks.withColumnsRenamed({"first_in": "_first_in", "last_out": "_last_out"}),
-                       ["employee_id", "work_date"], "left")
+                       ["employee_id", "work_date", *apart], "left")
     joined = joined.withColumn(
         "_fill_in", (F.col("clock_in").isNull() | (F.col("clock_in") == "")) & F.col("_first_in").isNotNull()
     )

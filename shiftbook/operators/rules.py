@@ -35,15 +35,15 @@ def _present() -> dict[str, Column]:
     }
 
 
-def seed_daily(roster: DataFrame) -> DataFrame:
-    """One attendance row per distinct roster tuple; the derived columns start null."""
-    seeded = roster.select(*schemas.ROSTER_FIELDS).distinct()
+def seed_daily(roster: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
+    """One attendance row per distinct roster tuple (and value of the columns ``apart``); the derived columns start null."""
+    seeded = roster.select(*schemas.ROSTER_FIELDS, *apart).distinct()
     derived = {
         f.name: F.lit(None).cast(f.dataType)
         for f in schemas.ATTENDANCE.fields
         if f.name not in schemas.ROSTER_FIELDS
     }
-    return seeded.withColumns(derived).select(*schemas.ATTENDANCE_COLUMNS)
+    return seeded.withColumns(derived).select(*schemas.ATTENDANCE_COLUMNS, *apart)
 
 
 def derive_calendar(rows: DataFrame) -> DataFrame:

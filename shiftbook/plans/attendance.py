@@ -81,11 +81,11 @@ CORE_COLUMNS = [
 ]
 
 
-def exemption_flag(rows: DataFrame, delegations: DataFrame, days: DataFrame) -> DataFrame:
+def exemption_flag(rows: DataFrame, delegations: DataFrame, days: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_exempt``: the row's (employee, day) has a direct-production row and an exempting delegation."""
     exempt_days = deleg.covering_days(deleg.exempting(delegations), days).select(*DAY_KEY).distinct()
     flagged = rows.join(exempt_days.withColumn("_covered", F.lit(True)), DAY_KEY, "left")
-    direct = F.max((F.col("worker_class") == codes.DIRECT_CLASS).cast("int")).over(Window.partitionBy(*DAY_KEY))
+    direct = F.max((F.col("worker_class") == codes.DIRECT_CLASS).cast("int")).over(Window.partitionBy(*DAY_KEY, *apart))
     return flagged.withColumn("_exempt", F.coalesce(F.col("_covered"), F.lit(False)) & (F.coalesce(direct, F.lit(0)) == 1)).drop("_covered")
 
 
@@ -97,15 +97,18 @@ def derive(
     until: str | None = None,
     require_after_in: bool = False,
     record: dict | None = None,
+    apart: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run ``steps`` in order (up to and including ``until``) from the roster rows.
 
     ``live_punches`` are merged punches with HH:MM clocks. When ``record`` is
     a dict, the rows after each step are stored in it under the step's name.
+    ``apart`` names columns of both inputs that tell versions of an
+    employee-day apart: each version is derived from its own rows and punches.
     """
     if until is not None:
         steps = steps[: steps.index(until) + 1]
-    rows = rules.seed_daily(roster)
+    rows = rules.seed_daily(roster, apart)
     if record is not None:
         record["seed_daily"] = rows
     days = rows.select(*DAY_KEY).distinct()
@@ -123,7 +126,7 @@ def derive(
             if record is not None:
                 record["attach_clock_in"] = punches.attach_clock_in(rows, live_punches)
             if both_clocks:
-                rows = punches.attach_day_clocks(rows, live_punches, require_after_in)
+                rows = punches.attach_day_clocks(rows, live_punches, require_after_in, apart)
             else:
                 rows = punches.attach_clock_in(rows, live_punches)
         elif step == "attach_clock_out":
@@ -155,7 +158,7 @@ def derive(
             rows = rules.assign_day_off_shift(rows)
         elif step == "infer_actual_shift":
             columns = rows.columns
-            rows = exemption_flag(rows, refs.delegations, days)
+            rows = exemption_flag(rows, refs.delegations, days, apart)
             rows = rules.infer_actual_shift(rows, F.col("_exempt")).select(*columns)
         elif step == "override_plant_area":
             rows = rules.override_plant_area(rows)
@@ -173,9 +176,9 @@ def all_steps(roster: DataFrame, live_punches: DataFrame, refs: Lookups) -> dict
     return record
 
 
-def daily_attendance(roster: DataFrame, live_punches: DataFrame, refs: Lookups) -> DataFrame:
+def daily_attendance(roster: DataFrame, live_punches: DataFrame, refs: Lookups, apart: tuple[str, ...] = ()) -> DataFrame:
     """Every roster row's attendance for all work dates at once."""
-    return derive(roster, live_punches, refs)
+    return derive(roster, live_punches, refs, apart=apart)
 
 
 def attendance_core(roster: DataFrame, live_punches: DataFrame, refs: Lookups) -> DataFrame:

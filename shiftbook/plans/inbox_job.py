@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shiftbook import schemas
 from shiftbook.operators import history as hist
 from shiftbook.operators import timeline
-from shiftbook.plans import changes
+from shiftbook.plans import changelog, changes
 from shiftbook.plans.attendance import Lookups
 from shiftbook.plans.store import Store, new_attempt
 from shiftbook.sources import inbox
@@ -105,13 +105,16 @@ def run_inbox_batch(
     manifest: DataFrame | None = None,
     feed_lines: DataFrame | None = None,
     derive: bool = True,
+    log_changes: bool = False,
 ) -> RunReport:
     """Load the inbox's new files into the store at ``store_root``; a no-op when none are new.
 
     ``manifest`` (files with path, modified_at, size_bytes) and ``feed_lines``
     default to the whole listing of ``inputs``; a file stream passes one
     micro-batch's files instead. With ``derive`` false the tiers are left
-    alone; the next run that derives them starts from all days.
+    alone; the next run that derives them starts from all days. With
+    ``log_changes`` the run also logs which attendance rows each file added or
+    removed (``shiftbook.plans.changelog``), before its ledger rows.
     """
     attempt = new_attempt()
     store = Store(spark, store_root, attempt)
@@ -141,7 +144,12 @@ def run_inbox_batch(
             refs = Lookups(inputs.area_map, inputs.absence_codes, inputs.schedule_codes, inputs.delegations)
             last, lookups = store.latest_commit(), changes.lookups_print(refs)
             everything = last is None or not last["has_tiers"] or last["lookups"] != lookups
-            written = changes.write_changed_days(store, attempt, refs, everything)
+            days = changes.days_to_derive(store, attempt, everything)
+            written = changes.write_changed_days(store, attempt, refs, days, everything)
+        if log_changes:
+            with _phase("changes"):
+                first = fresh.agg(F.min("file_seq")).first()[0]
+                changelog.write_file_changes(store, attempt, refs, days, first)
     with _phase("ledger"):
         loaded = punches.select("path").unionByName(roster.select("path"))
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
@@ -166,3 +174,8 @@ def stored_tiers(spark: SparkSession, store_root: str) -> DataFrame:
     """The tiers of the latest committed attempt."""
     store = Store(spark, store_root)
     return store.attendance(store.latest_attempt())
+
+
+def stored_changes(spark: SparkSession, store_root: str) -> DataFrame:
+    """Which attendance rows each file added or removed, as logged by committed runs."""
+    return Store(spark, store_root).changes()

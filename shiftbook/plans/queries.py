@@ -397,6 +397,13 @@ def inbox_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return inbox_job.stored_tiers(spark, store_root)
 
 
+def attendance_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job into a fresh store and return which attendance rows each file added or removed."""
+    store_root = new_run_folder(spark, "inbox-changes")
+    inbox_job.run_inbox_batch(spark, FeedRun(spark, folder).inputs, store_root, log_changes=True)
+    return inbox_job.stored_changes(spark, store_root)
+
+
 # Reports on the stored attendance: daily, month and year rows with their repairs.
 
 
