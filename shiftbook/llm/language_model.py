@@ -8,11 +8,12 @@ with both words before, and the class also with the word two places before (a
 skip). Words stand in them as 16-bit leaves: a frequent word has its own, all
 others are hashed. Chances add up to one after any words.
 
-Tokens are dealt to blocks by the word before them. A block holds every
-feature of its tokens, so blocks are trained by gradient updates and score
-their tokens apart from each other, and no weight is sent anywhere. The more
-tokens there are, the more blocks and weights. A frequent word is spread over
-several blocks, by document.
+Tokens are dealt to blocks by the words before them: by the last one, and
+after a frequent word also by the group that the word before it falls into.
+That group is then part of the feature. So a block holds all tokens of all
+texts that share its features, and every count is complete. Blocks are trained
+by gradient updates and score their tokens apart from each other, and no
+weight is sent anywhere. The more tokens there are, the more blocks and weights.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ CLASSES = 16
 CLASS_LEAVES = LEAVES // CLASSES
 # Gains are added up in spans of so many neighbouring documents.
 SPAN_BITS = 13
+# A block's tokens are unpacked so many at a time, as those after one pair of words all lie in one block.
+UNPACKED = 1_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -204,14 +207,14 @@ def deal_tokens(docs: DataFrame, parts: np.ndarray, start: int, blocks: int, hel
     """(block, first, tokens): the tokens of each block, packed for up to 32,768 neighbouring documents at a time.
 
     ``docs`` has ``row``, ``held_out`` and ``leaves``. A leaf's ``parts``
-    tells over how many blocks the words after it are spread; ``start`` is the
-    leaf that stands for the words before a text.
+    tells over how many blocks the words after it are spread, by the word
+    before it; ``start`` is the leaf that stands for the words before a text.
     """
 
     def pack(group: list[tuple[int, bool, np.ndarray]]) -> pd.DataFrame:
         sizes = [len(w) for _, _, w in group]
         leaf = np.concatenate([w for _, _, w in group])
-        heads, at = np.cumsum([0, *sizes[:-1]]), np.arange(len(leaf))
+        heads = np.cumsum([0, *sizes[:-1]])
         before = np.concatenate([leaf[:1], leaf[:-1]])
         before[heads] = start
         skip = np.concatenate([before[:1], before[:-1]])
@@ -219,8 +222,7 @@ def deal_tokens(docs: DataFrame, parts: np.ndarray, start: int, blocks: int, hel
         first = group[0][0]
         doc = np.repeat([row - first for row, _, _ in group], sizes)
         learnt = np.repeat([not held_out for _, held_out, _ in group], sizes)
-        # Long texts of one frequent word are spread too.
-        part = (first + doc + (at >> 16)) % parts[before]
+        part = (skip.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % parts[before]
         mixed = (before.astype(np.uint64) << np.uint64(32) | part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         block = (mixed >> np.uint64(33)).astype(np.int64) % blocks
         order = np.argsort(block, kind="stable")
@@ -243,24 +245,36 @@ def deal_tokens(docs: DataFrame, parts: np.ndarray, start: int, blocks: int, hel
     return docs.select("row", "held_out", "leaves").mapInPandas(deal, "block long, first long, tokens binary")
 
 
+def unpacked(tokens: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, learnt, gram) of a block's tokens, about ``UNPACKED`` at a time."""
+    sizes = tokens["tokens"].map(len).to_numpy() // 8
+    for _, some in tokens.groupby(np.cumsum(sizes) // UNPACKED):
+        arrays = [np.frombuffer(t, np.uint16).reshape(4, -1) for t in some["tokens"]]
+        row = np.concatenate([first + (a[0] >> 1).astype(np.int64) for first, a in zip(some["first"], arrays)])
+        learnt, before, skip, leaf = (np.concatenate(a) for a in zip(*((a[0] & 1, *a[1:]) for a in arrays)))
+        yield row, learnt, before.astype(np.uint64) << np.uint64(32) | skip.astype(np.uint64) << np.uint64(16) | leaf
+
+
 def block_gains(tokens: pd.DataFrame, mass: np.ndarray, total: float) -> pd.DataFrame:
     """(span, gains): train one block and add up, for each of its documents, what its words gain over the unigram model.
 
     Documents are packed by spans of 8,192 neighbouring rows: their places in the span, then their gains.
     """
-    arrays = [np.frombuffer(t, np.uint16).reshape(4, -1) for t in tokens["tokens"]]
-    row = np.concatenate([first + (a[0] >> 1).astype(np.int64) for first, a in zip(tokens["first"], arrays)])
-    learnt, before, skip, leaf = (np.concatenate(a) for a in zip(*((a[0] & 1, *a[1:]) for a in arrays)))
-    keys = before.astype(np.uint64) << np.uint64(32) | skip.astype(np.uint64) << np.uint64(16) | leaf
-    grams, place = np.unique(keys, return_inverse=True)
-    gains = log_chances(grams, np.bincount(place, learnt, len(grams)), mass)
+    counted = []
+    for _, learnt, keys in unpacked(tokens):
+        found, place = np.unique(keys, return_inverse=True)
+        counted.append((found, np.bincount(place, learnt, len(found)), place.astype(np.int32)))
+    grams, place = np.unique(np.concatenate([found for found, *_ in counted]), return_inverse=True)
+    gains = log_chances(grams, np.bincount(place, np.concatenate([times for _, times, _ in counted]), len(grams)), mass)
     gains = (gains - np.log(mass[(grams & np.uint64(0xFFFF)).astype(np.int64)] / total)) / np.log(10)
-    rows, place_of_row = np.unique(row, return_inverse=True)
-    sums = np.bincount(place_of_row, gains[place], len(rows)).astype(np.float32)
-    spans, starts = np.unique(rows >> SPAN_BITS, return_index=True)
-    places = (rows & (1 << SPAN_BITS) - 1).astype(np.uint16)
-    packed = [p.tobytes() + s.tobytes() for p, s in zip(np.split(places, starts[1:]), np.split(sums, starts[1:]))]
-    return pd.DataFrame({"span": spans, "gains": packed})
+    packed = []
+    for (row, *_), (found, _, place) in zip(unpacked(tokens), counted):
+        rows, place_of_row = np.unique(row, return_inverse=True)
+        sums = np.bincount(place_of_row, gains[np.searchsorted(grams, found)][place], len(rows)).astype(np.float32)
+        spans, starts = np.unique(rows >> SPAN_BITS, return_index=True)
+        places = (rows & (1 << SPAN_BITS) - 1).astype(np.uint16)
+        packed += [(s, p.tobytes() + g.tobytes()) for s, p, g in zip(spans, np.split(places, starts[1:]), np.split(sums, starts[1:]))]
+    return pd.DataFrame(packed, columns=["span", "gains"])
 
 
 def add_gains(packed: pd.DataFrame) -> pd.DataFrame:
@@ -327,7 +341,7 @@ def score_texts(
     mass, start = leaf_masses(counts, lexicon, top_counts), int(lexicon.look_up([END])[0][0])
     tokens = scored.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     blocks = 1 + tokens // block_tokens
-    # A word's followers fill an eighth of a block at most.
+    # A word's followers fill about an eighth of a block; more only after a very frequent pair of words.
     parts = 1 + (mass * (tokens / max(total, 1)) * 8 // block_tokens).astype(np.int64)
     dealt = deal_tokens(scored, parts, start, blocks).repartition(blocks, "block")
     trained = dealt.groupBy("block").applyInPandas(lambda t: block_gains(t, mass, smooth_total), "span long, gains binary")

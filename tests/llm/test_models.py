@@ -85,6 +85,14 @@ def test_context_chooses_between_thousands_of_words(spark):
     assert all(scores[10_000 + i] > scores[20_000 + i] + 2 for i in range(50))
 
 
+def test_equal_texts_are_equally_likely_after_a_frequent_word(spark):
+    """Words after a frequent word are spread over blocks, yet their counts are of all texts."""
+    texts = [(i, f"go to the {'red' if i % 3 else 'blue'} house in the {'old' if i % 5 else 'new'} town") for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = language_model.score_texts(docs, F.lit(True), block_tokens=500).groupBy("n_tokens", F.round("base_score", 6))
+    assert [r["apart"] < 1e-4 for r in found.agg((F.max("score") - F.min("score")).alias("apart")).collect()] == [True] * 4
+
+
 def test_other_evidence_decides_where_the_text_is_silent(spark):
     english, german = "the cat and the dog with this house", "der hund und die katze mit diesem haus"
     labelled = spark.createDataFrame([("en", english), ("de", german)] * 3, "lang string, text string")
