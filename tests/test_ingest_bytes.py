@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.sources import inbox, punch_lines, roster_lines
+from shiftbook.sources.lines import parse_lines
 
 
 def _lines(spark, files):
@@ -128,3 +129,11 @@ def test_route_by_first_line(spark):
         "/in/header.txt": "roster",
         "/in/blank_first.txt": "punch",
     }
+
+
+def test_only_rejects_keep_their_bytes(spark):
+    """A made-up good line and one with a letter of another charset in its number."""
+    good, bad = b"0000000001230240131054500", b"00000000012\xb30240131054500"
+    _, lines = _lines(spark, {"/in/a.txt": [good, bad]})
+    rows = parse_lines(lines.withColumn("kind", F.lit("punch"))).orderBy("line_no").collect()
+    assert [(r["reason"], r["content"] and bytes(r["content"])) for r in rows] == [(None, None), ("bad_number", bad)]
