@@ -12,7 +12,9 @@ first tokens of both, their prefixes, have some in common:
   of these, so a longer prefix has an unbroken one. Sharing a common passage
   is rarely enough for that.
 
-Every candidate pair is verified on the whole sets. Keys that very many sets
+Every candidate pair is verified on the whole sets. Most candidates are dropped
+before by a few bits kept of each set, so whole sets travel for likely pairs
+only. Keys that very many sets
 share (groups of near copies) don't emit all their pairs: everything is
 compared with a few members first. What is still apart then meets the rest of
 its group in blocks.
@@ -43,6 +45,10 @@ SMALL_SET, SMALL_PARTNER = 8, 10
 CACHED_WORDS = 400_000
 # Sets of a large group that are compared at a time, and tokens that are looked at together.
 BLOCK_SETS, TOKEN_SLAB = 400, 4_096
+# 64-bit words of a set's parity bits.
+PARITY_WORDS = 8
+# Bits by which texts that aren't wanted are recognised before they are shuffled (2 MB), in parts of Spark's bitmaps.
+WANTED_BITS, PART_BITS = 1 << 24, 1 << 15
 
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 2**64) for i in range(1, SHINGLE_WORDS + 1)], dtype=np.uint64)
 
@@ -75,6 +81,16 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed(total))
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """For each value of the tokens' last bits, whether an odd number of tokens has it.
+
+    A token that only one of two sets holds changes one bit, so the sets
+    differ in at least as many tokens as their parities do in bits.
+    """
+    last = (tokens.view(np.uint64) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(last, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
 def allowed_missing(n: int) -> int:
     """How many tokens of a set of ``n`` a linked set may lack."""
     return n - -(-LEAST_PERCENT * n // 100)
@@ -108,8 +124,25 @@ def _sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInPandas(run, f"key {kind}, text_hash long, n long, d1 long, d2 long, prefix array<long>")
 
 
+def _may_be_in(wanted: DataFrame, text_hash: Column) -> Column:
+    """Whether a text hash can be one of ``wanted``: true for all of them and, by chance, for some others."""
+    bit = F.pmod("text_hash", F.lit(WANTED_BITS))
+    parts = wanted.groupBy(F.floor(bit / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(bit % PART_BITS).alias("bits"))
+    seen = np.zeros((WANTED_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts.collect():
+        seen[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    seen = seen.reshape(-1)
+
+    @F.pandas_udf("boolean")
+    def run(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() % WANTED_BITS
+        return pd.Series((seen[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return run(text_hash)
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
-    """(id, n, tokens): the whole sets of ``wanted`` (id, text_hash), made again from their texts."""
+    """(id, n, parity, tokens): the whole sets of ``wanted`` (id, text_hash), made again from their texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -117,11 +150,13 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
             if len(hashes) > CACHED_WORDS:
                 hashes.clear()
             sets = [shingles(t, hashes).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "tokens": sets})
+            parity = [parity_bits(s) for s in sets]
+            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "parity": parity, "tokens": sets})
 
-    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(wanted, "text_hash")
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    texts = texts.filter(_may_be_in(wanted, F.col("text_hash"))).join(wanted, "text_hash")
     one_each = texts.groupBy("id").agg(F.first("text").alias("text"))
-    return one_each.mapInPandas(run, "id long, n long, tokens array<long>")
+    return one_each.mapInPandas(run, "id long, n long, parity array<long>, tokens array<long>")
 
 
 def combinations(tokens: np.ndarray) -> np.ndarray:
@@ -178,11 +213,20 @@ def _rare_pairs(met: DataFrame, classes: DataFrame) -> DataFrame:
     return counted.filter(enough & _sizes_fit("n_a", "n_b")).select("a", "b")
 
 
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) less those whose sizes or parities show that their sets differ in too many tokens."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"p_{side}")), side)
+    words = [F.bit_count(F.get("p_a", F.lit(i)).bitwiseXOR(F.get("p_b", F.lit(i)))) for i in range(PARITY_WORDS)]
+    few = (100 + LEAST_PERCENT) * sum(words) <= (100 - LEAST_PERCENT) * (F.col("n_a") + F.col("n_b"))
+    return pairs.filter(few & _sizes_fit("n_a", "n_b")).select("a", "b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are as similar as asked."""
     a = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("tokens").alias("t_a"))
     b = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("tokens").alias("t_b"))
-    like = pairs.join(a, "a").join(b, "b").filter(_sizes_fit("n_a", "n_b"))
+    like = pairs.join(a, "a").join(b, "b")
     common = F.size(F.array_intersect("t_a", "t_b"))
     return like.filter(100 * common >= LEAST_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
@@ -216,17 +260,18 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _links_in_groups(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_in_groups(groups: DataFrame, roots: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links (a, b) between sets that share a frequent key (``groups``: id, group) and are still apart.
 
     In each group the sets outside its largest component meet all sets of the
     group, block by block, so no task holds a group and no pair becomes a row.
+    The members are written to ``folder`` first, so Spark knows how few they are.
     """
     rooted = groups.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = rooted.groupBy("group", "root").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("group").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
     main = main.filter(F.col("all") > F.col("most"))
-    members = rooted.join(main, "group").join(sets, "id")
+    members = materialize(rooted.join(main, "group"), folder, "members").join(sets, "id")
     blocks = {"_a": F.ceil((F.col("all") - F.col("most")) / BLOCK_SETS), "_b": F.ceil(F.col("all") / BLOCK_SETS)}
     own = {side: F.pmod(F.xxhash64("id"), count) for side, count in blocks.items()}
     every = {side: F.explode(F.sequence(F.lit(0).cast("long"), count - 1)) for side, count in blocks.items()}
@@ -283,14 +328,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     place = F.row_number().over(Window.partitionBy("token").orderBy("id"))
     pivots = large.withColumn("_place", place).filter(F.col("_place") <= PIVOTS)
     close = _pairs(met.filter(rare), met.filter(rare)).unionByName(_pairs(pivots, large))
-    links = materialize(_linked(pairs.unionByName(close).distinct(), sets), folder, "links")
+    likely = materialize(_likely(pairs.unionByName(close).distinct(), sets), folder, "likely")
+    links = materialize(_linked(likely, sets), folder, "links")
 
     # Members of one large group all meet its first pivot, so groups are what pivots hold together.
     roots = connected_components(links)
     first = large.groupBy("token").agg(F.min("id").alias("b"))
     groups = connected_components(large.join(first, "token").select(F.col("id").alias("a"), "b").distinct())
     groups = groups.select(F.col("node").alias("id"), F.col("root").alias("group"))
-    more = materialize(_links_in_groups(groups, roots, sets), folder, "more_links")
+    more = materialize(_links_in_groups(groups, roots, sets, folder), folder, "more_links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 

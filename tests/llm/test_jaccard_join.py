@@ -85,3 +85,19 @@ def test_linked_sets_share_a_combination():
             added += 1
         b = np.concatenate([a[gone:], rng.integers(0, 2**62, added)])
         assert len(np.intersect1d(jaccard_join.combinations(a), jaccard_join.combinations(b)))
+
+
+def test_only_likely_pairs_and_wanted_texts_travel(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(-(2**63), 2**63, 300)
+    near, half = base.copy(), base.copy()
+    near[:30], half[:150] = rng.integers(-(2**63), 2**63, 30), rng.integers(-(2**63), 2**63, 150)
+    rows = [(i, 300, jaccard_join.parity_bits(t).tolist()) for i, t in enumerate([base, near, half])]
+    sets = spark.createDataFrame(rows, "id long, n long, parity array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._likely(pairs, sets).collect()] == [(0, 1)]
+
+    hashes = spark.range(2_000).selectExpr("id", "xxhash64(id) AS text_hash")
+    wanted = hashes.filter("id % 10 = 0")
+    passed = {r["id"] for r in hashes.filter(jaccard_join._may_be_in(wanted, hashes["text_hash"])).collect()}
+    assert set(range(0, 2_000, 10)) <= passed and len(passed) < 220
