@@ -56,7 +56,8 @@ class Vocabulary:
         self.shorter: dict[int, int] = {}
         self.length_of = self.lengths.tolist()
         self.may_follow = lru_cache(maxsize=200_000)(self._may_follow)
-        self.pre_tokens = PieceCache(self._encode_bytes, limit=200_000)
+        # Whole pieces are kept by the splitter, so only pre-tokens that many pieces share are worth keeping again.
+        self.pre_tokens = PieceCache(self._encode_bytes, limit=20_000)
 
     def _offsets(self, ids: dict[bytes, int]) -> None:
         """All tokens' bytes in one array, and where each id's bytes start and end in it."""

@@ -67,3 +67,10 @@ def test_store_keeps_order_across_parts_and_segments(spark, tokenizer, library,
         assert (rows[key]["start"], rows[key]["n_tokens"]) == (start, len(ids))
         assert rows[key]["ids_crc32"] == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         start += len(ids)
+
+
+def test_rare_words_are_not_kept_twice(tokenizer):
+    encoder = bpe.Encoder(tokenizer)
+    encoder.encode(" ".join(str(i).translate(str.maketrans("0123456789", "qwertyuiop")) for i in range(60_000)))
+    held = encoder.vocabulary.pre_tokens
+    assert len(held) + len(held.old) <= 40_000
