@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.plans import inbox_job
-from shiftbook.plans.store import Store
+from shiftbook.plans.store import DAY_PART, Store, by_day
 from shiftbook.sources.tables import Inputs
 from tests.helpers import assert_same, rows_of
 
@@ -92,3 +92,11 @@ def test_the_change_log_does_not_depend_on_how_files_are_grouped_into_runs(spark
     assert {r[0] for r in log.select("change").distinct().collect()} == {"added", "removed"}
     sides = log.groupBy(*schemas.ATTENDANCE_COLUMNS, "file_seq").agg(F.count_distinct("change").alias("n"))
     assert sides.filter("n > 1").isEmpty()
+
+
+def test_equal_rows_of_a_day_meet_in_one_shuffle(spark):
+    """Rows placed for writing are grouped where they are."""
+    rows = spark.range(20).selectExpr("cast(id % 3 as int) AS employee_id", "date_add(date'2027-01-05', cast(id % 3 as int)) AS work_date", "cast(id as int) AS file_seq")
+    first = by_day(rows).groupBy("employee_id", "work_date", DAY_PART).agg(F.min("file_seq").alias("file_seq"))
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r["file_seq"] for r in first.collect()) == [0, 1, 2]
