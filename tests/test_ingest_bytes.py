@@ -137,3 +137,13 @@ def test_only_rejects_keep_their_bytes(spark):
     _, lines = _lines(spark, {"/in/a.txt": [good, bad]})
     rows = parse_lines(lines.withColumn("kind", F.lit("punch"))).orderBy("line_no").collect()
     assert [(r["reason"], r["content"] and bytes(r["content"])) for r in rows] == [(None, None), ("bad_number", bad)]
+
+
+def test_a_line_is_dated_once(spark):
+    """Each layout's date is worked out in one place, however many fields and checks use it."""
+    text = "string(id)"
+    lines = spark.range(1).selectExpr(
+        f"{text} path", "int(id) line_no", "int(id) file_seq", f"{text} kind", f"binary({text}) content", "id > 5 skipped"
+    )
+    plan = parse_lines(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("as date)") == 2
