@@ -100,3 +100,18 @@ def test_equal_rows_of_a_day_meet_in_one_shuffle(spark):
     first = by_day(rows).groupBy("employee_id", "work_date", DAY_PART).agg(F.min("file_seq").alias("file_seq"))
     assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(r["file_seq"] for r in first.collect()) == [0, 1, 2]
+
+
+def test_many_tier_days_are_listed_by_few_tasks(spark, tmp_path):
+    """Sixty stored days don't start sixty tasks before they are read."""
+    days = [dt.date(2027, 1, 1) + dt.timedelta(n) for n in range(60)]
+    rows = spark.createDataFrame([(1, d, "month") for d in days], "employee_id int, work_date date, tier string")
+    store = Store(spark, str(tmp_path))
+    store.write_attendance(rows, "a")
+    group, tracker = "listing", spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, group)
+    found = store.attendance_of({("month", d): ("a", 1, "") for d in days})
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * spark.sparkContext.defaultParallelism
+    assert {r["work_date"] for r in found.select("work_date").collect()} == set(days)
